@@ -21,38 +21,56 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def running_total(df: DataFrame, order: Sequence, measure: Column | None = None,
-                  out: str = "running", total: str | None = None,
-                  partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = sum of ``measure`` over all rows up to and including this one in ``order``.
-
-    ``order`` must be a total order (break ties with a key). ``measure`` defaults to 1,
-    which numbers the rows 1..n. With ``total``, the grand total is added as well.
+def running_totals(df: DataFrame, order: Sequence, measures: dict[str, Column | None],
+                   totals: bool = False, partitions: int | None = None) -> DataFrame:
+    """For each ``name: measure``, add ``name`` = sum of the measure over all rows up to and
+    including this one in ``order`` (a total order; break ties with a key). A ``None``
+    measure counts rows, numbering them 1..n. With ``totals``, ``name_total`` carries the
+    grand total too. All measures share one range partitioning and one checkpoint.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order = _cols(order)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    m = measure if measure is not None else F.lit(1).cast("bigint")
-    staged = (df.withColumn("_m", m)
-                .repartitionByRange(n, *order)
-                .withColumn("_pid", F.spark_partition_id())
-                .checkpoint(eager=True))
-    per_part = staged.groupBy("_pid").agg(F.sum("_m").alias("_psum"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    names = list(measures)
+    staged = df
+    for i, name in enumerate(names):
+        m = measures[name]
+        staged = staged.withColumn(f"_rt_m{i}", m if m is not None else F.lit(1).cast("bigint"))
+    staged = (staged.repartitionByRange(n, *order)
+                    .withColumn("_rt_pid", F.spark_partition_id())
+                    .checkpoint(eager=True))
+    per_part = staged.groupBy("_rt_pid").agg(
+        *[F.sum(f"_rt_m{i}").alias(f"_rt_p{i}") for i in range(len(names))])
+    before = Window.orderBy("_rt_pid").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
     offsets = per_part.select(
-        "_pid",
-        F.coalesce(F.sum("_psum").over(before), F.lit(0).cast(per_part.schema["_psum"].dataType))
-        .alias("_off"),
-        F.sum("_psum").over(Window.partitionBy()).alias("_total"),
-    )
-    within = (Window.partitionBy("_pid").orderBy(*order)
+        "_rt_pid",
+        *[F.coalesce(F.sum(f"_rt_p{i}").over(before),
+                     F.lit(0).cast(per_part.schema[f"_rt_p{i}"].dataType)).alias(f"_rt_o{i}")
+          for i in range(len(names))],
+        *[F.sum(f"_rt_p{i}").over(everything).alias(f"_rt_t{i}") for i in range(len(names))])
+    within = (Window.partitionBy("_rt_pid").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    result = (staged.join(F.broadcast(offsets), "_pid")
-                    .withColumn(out, F.col("_off") + F.sum("_m").over(within)))
+    result = staged.join(F.broadcast(offsets), "_rt_pid")
+    for i, name in enumerate(names):
+        result = result.withColumn(name, F.col(f"_rt_o{i}") + F.sum(f"_rt_m{i}").over(within))
+        if totals:
+            result = result.withColumn(f"{name}_total", F.col(f"_rt_t{i}"))
+    internal = [c for c in result.columns if c.startswith("_rt_")]
+    return result.drop(*internal)
+
+
+def running_total(df: DataFrame, order: Sequence, measure: Column | None = None,
+                  out: str = "running", total: str | None = None,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = running sum of ``measure`` (1 by default) in ``order``; with ``total``,
+    also the grand total under that name."""
+    result = running_totals(df, order, {out: measure}, totals=total is not None,
+                            partitions=partitions)
     if total:
-        result = result.withColumnRenamed("_total", total)
-    return result.drop("_pid", "_m", "_off", "_total")
+        result = result.withColumnRenamed(f"{out}_total", total)
+    return result
 
 
 def sequence_numbers(df: DataFrame, order: Sequence, out: str = "seq") -> DataFrame:
