@@ -27,8 +27,11 @@ def normalize_weights(df: DataFrame, weight: str, by: Sequence[str] = (), out: s
     keys = _group_cols(by)
     base = _with_group(df, by)
     w = F.coalesce(F.col(weight).cast("double"), F.lit(0.0))
-    totals = base.groupBy(*keys).agg(F.sum(w).alias("_wsum"), F.count(F.lit(1)).alias("_wcnt"))
-    joined = base.join(totals, keys, "left")
+    totals = base.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
+        F.sum(w).alias("_wsum"), F.count(F.lit(1)).alias("_wcnt"))
+    # Null group keys form a group of their own, so the totals join back null-safely.
+    cond = [base[k].eqNullSafe(totals[f"_k{i}"]) for i, k in enumerate(keys)]
+    joined = base.join(totals, cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
     share = w / F.col("_wsum")
     if on_zero == "raise":
         share = F.when(F.col("_wsum") == 0,
@@ -68,8 +71,9 @@ def cumulative_bounds(weights: DataFrame, member: str, weight: str,
     table only.
     """
     keys = _group_cols(by)
-    base = _with_group(weights, by).withColumn("_w", F.coalesce(F.col(weight).cast("double"),
-                                                                F.lit(0.0)))
+    base = (_with_group(weights, by)
+            .withColumn("_w", F.coalesce(F.col(weight).cast("double"), F.lit(0.0)))
+            .filter(F.col("_w") > 0))
     upto = Window.partitionBy(*keys).orderBy(member).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*keys)
     last = Window.partitionBy(*keys).orderBy(F.col(member).desc())
@@ -79,8 +83,7 @@ def cumulative_bounds(weights: DataFrame, member: str, weight: str,
               .withColumn("_is_last", F.row_number().over(last) == 1)
               .withColumn("hi", F.when(F.col("_is_last"), F.lit(1.0))
                           .otherwise(F.col("_cum") / F.col("_tot")))
-              .withColumn("lo", (F.col("_cum") - F.col("_w")) / F.col("_tot"))
-              .filter(F.col("_w") > 0))
+              .withColumn("lo", (F.col("_cum") - F.col("_w")) / F.col("_tot")))
     return bounds.select(*keys, member, "lo", "hi")
 
 
