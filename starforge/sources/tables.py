@@ -79,9 +79,30 @@ SCHEMAS: dict[str, str] = {
 GROWING = ("invoice_lines", "customers", "staff", "fleet", "stock_moves")
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(), "smallint": T.ShortType(),
+    "double": T.DoubleType(), "boolean": T.BooleanType(), "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(), "decimal(10,2)": T.DecimalType(10, 2),
+    "decimal(12,2)": T.DecimalType(12, 2), "decimal(14,2)": T.DecimalType(14, 2),
+}
+ROLE_TYPE = T.ArrayType(T.StructType([
+    T.StructField("title", T.StringType()), T.StructField("min_salary", T.IntegerType()),
+    T.StructField("max_salary", T.IntegerType()), T.StructField("headcount", T.IntegerType())]))
+
+
+def _struct(name: str, ddl: str) -> T.StructType:
+    if name == "org_units":
+        return T.StructType([T.StructField("department", T.StringType()), T.StructField("roles", ROLE_TYPE)])
+    fields = [part.split(" ", 1) for part in ddl.split(", ")]
+    return T.StructType([T.StructField(n, _SIMPLE_TYPES[t]) for n, t in fields])
+
+
+_STRUCTS = {name: _struct(name, ddl) for name, ddl in SCHEMAS.items()}
+
+
 def schema_of(name: str) -> T.StructType:
-    """The declared StructType of an input table."""
-    return T._parse_datatype_string(SCHEMAS[name])
+    """The declared StructType of an input table (a fresh copy)."""
+    return T.StructType(list(_STRUCTS[name].fields))
 
 
 def table_path(root: str, name: str) -> str:
