@@ -25,6 +25,7 @@ from starforge.operators.ranking import sequence_numbers
 from starforge.operators.weights import assign_weighted, cumulative_bounds, normalize_weights
 from starforge.plans.common import (AS_OF, CALENDAR_END, CALENDAR_START, MONTH_FACTORS,
                                     product_lookup, rule_rows)
+from starforge.session import ensure_checkpoint_dir
 from starforge.sources.sinks import store
 from starforge.sources.tables import Tables
 
@@ -755,13 +756,23 @@ def build_routes(quota: DataFrame, dcs: DataFrame, provinces: DataFrame, vehicle
 
 # ---------------------------------------------------------------- jobs
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the stored copy, so a
+    parent dimension used by several builders is computed once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _dims(t: Tables) -> dict[str, DataFrame]:
-    """Dimensions built straight from the inputs, for jobs that need one or two of them."""
-    deps = build_departments(t.org_units)
-    pos = build_positions(t.org_units, deps)
-    dcs = build_dcs(t.depots, t.provinces)
-    emp = build_employees(t.staff, deps, pos, dcs, t.provinces)
-    return {"departments": deps, "positions": pos, "dcs": dcs, "employees": emp}
+    """Parent dimensions built once from the inputs, for jobs that need several of them."""
+    if "_dims" in t.__dict__:
+        return t.__dict__["_dims"]
+    deps = materialize(build_departments(t.org_units))
+    pos = materialize(build_positions(t.org_units, deps))
+    dcs = materialize(build_dcs(t.depots, t.provinces))
+    emp = materialize(build_employees(t.staff, deps, pos, dcs, t.provinces))
+    t.__dict__["_dims"] = {"departments": deps, "positions": pos, "dcs": dcs, "employees": emp}
+    return t.__dict__["_dims"]
 
 
 def run_build_calendar(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -830,7 +841,7 @@ def run_build_employees(spark: SparkSession, root: str, out: str | None = None)
 
 def sellers_of(t: Tables) -> DataFrame:
     d = _dims(t)
-    return build_sellers(d["employees"], d["positions"], t.rule_values)
+    return materialize(build_sellers(d["employees"], d["positions"], t.rule_values))
 
 
 def run_build_sellers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -838,7 +849,7 @@ def run_build_sellers(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def vehicles_of(t: Tables) -> DataFrame:
-    return build_vehicles(t.fleet, build_dcs(t.depots, t.provinces), t.rule_values)
+    return materialize(build_vehicles(t.fleet, _dims(t)["dcs"], t.rule_values))
 
 
 def run_build_vehicles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -847,13 +858,12 @@ def run_build_vehicles(spark: SparkSession, root: str, out: str | None = None) -
 
 def run_route_quota(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    dcs = build_dcs(t.depots, t.provinces)
-    return route_quota(dcs, t.depots, vehicles_of(t), sellers_of(t))
+    return route_quota(_dims(t)["dcs"], t.depots, vehicles_of(t), sellers_of(t))
 
 
 def run_build_routes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    dcs = build_dcs(t.depots, t.provinces)
+    dcs = _dims(t)["dcs"]
     vehicles, sellers = vehicles_of(t), sellers_of(t)
-    quota = route_quota(dcs, t.depots, vehicles, sellers)
+    quota = materialize(route_quota(dcs, t.depots, vehicles, sellers))
     return store(spark, build_routes(quota, dcs, t.provinces, vehicles, sellers), "routes", out)

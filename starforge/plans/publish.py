@@ -48,7 +48,7 @@ def publish_star(spark: SparkSession, t: Tables, out: str) -> dict[str, DataFram
     emp = put("employees", dim.build_employees(t.staff, deps, pos, dcs, t.provinces))
     sellers = put("sellers", dim.build_sellers(emp, pos, t.rule_values))
     vehicles = put("vehicles", dim.build_vehicles(t.fleet, dcs, t.rule_values))
-    quota = dim.route_quota(dcs, t.depots, vehicles, sellers)
+    quota = dim.materialize(dim.route_quota(dcs, t.depots, vehicles, sellers))
     put("routes", dim.build_routes(quota, dcs, t.provinces, vehicles, sellers))
     put("promotions", dim.build_promotions(t.rule_values))
     return stored
