@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -55,6 +56,13 @@ def contains_any(c, words: Sequence[str], ignore_case: bool = False) -> Column:
     return cond
 
 
+def matches_any(c, keywords: Sequence[str]) -> Column:
+    """Case-insensitive, unanchored match of any keyword (regex special characters are
+    taken literally)."""
+    pattern = "(?i)(" + "|".join(re.escape(k) for k in keywords) + ")"
+    return _col(c).rlike(pattern)
+
+
 def band(c, bands: Sequence[tuple[float, str]], default: str, null_label: str | None = None) -> Column:
     """Label a number by ordered upper bounds: the first ``value < bound`` wins."""
     x = _col(c)

@@ -133,7 +133,7 @@ def margin_waterfall(lines: DataFrame, products: DataFrame, tax_rules: DataFrame
         money(gross_u).alias("gross"), money(disc_u).alias("discount"),
         money(net_u).alias("net"), money(exc_u).alias("excise"), money(vat_u).alias("vat"),
         money(cost_u).alias("cost"), money(margin_u).alias("margin"),
-        "payment_type", "seller_id", "dc_id", "province_id",
+        "payment_type", "seller_id", "dc_id", "province_id", "invoice_status",
         F.trim("p_category").alias("category"),
     )
 
@@ -154,7 +154,7 @@ tax AS (SELECT upper(trim(brand)) AS tb, upper(trim(category)) AS tc, max(excise
         FROM tax_rules GROUP BY ALL),
 wu AS (
   SELECT c.line_id, c.invoice_no, c.sold_date, c.customer_id, p.sku_n AS sku, c.quantity,
-         c.payment_type, c.seller_id, c.dc_id, c.province_id, trim(p.category) AS category,
+         c.payment_type, c.seller_id, c.dc_id, c.province_id, c.invoice_status, trim(p.category) AS category,
          CAST(coalesce(c.unit_price, p.list_price) AS DECIMAL(12,2)) AS price,
          CAST(CAST(c.quantity AS DECIMAL(10,0)) * CAST(coalesce(c.unit_price, p.list_price)
               AS DECIMAL(12,2)) AS DECIMAL(30,10)) AS gross_u,
@@ -168,7 +168,7 @@ wn AS (SELECT *, CAST(gross_u * d AS DECIMAL(30,10)) AS disc_u,
 we AS (SELECT *, CAST(CAST(net_u AS DECIMAL(30,10)) * r AS DECIMAL(30,10)) AS exc_u FROM wn),
 wf AS (
   SELECT line_id, invoice_no, sold_date, customer_id, sku, quantity, payment_type, seller_id,
-         dc_id, province_id, category, CAST(price AS DECIMAL(18,2)) AS price,
+         dc_id, province_id, invoice_status, category, CAST(price AS DECIMAL(18,2)) AS price,
          CAST(round(gross_u, 2) AS DECIMAL(18,2)) AS gross,
          CAST(round(disc_u, 2) AS DECIMAL(18,2)) AS discount,
          CAST(round(net_u, 2) AS DECIMAL(18,2)) AS net,
@@ -294,6 +294,52 @@ SELECT CAST(year(invoice_date) AS INTEGER) AS year,
 FROM inv GROUP BY ALL"""
 
 
+# Days-past-due buckets of open receivables: (upper bound inclusive, label).
+AGING_BUCKETS = ((0, "not_due"), (30, "1-30"), (60, "31-60"), (90, "61-90"))
+CLOSED_STATUSES = ("paid", "cancelled")
+
+
+def receivables_aging(waterfall: DataFrame, as_of: str = "2025-12-31") -> DataFrame:
+    """Open receivables at ``as_of`` by province and days past due.
+
+    An invoice is open when none of its lines is paid or cancelled; its due date comes
+    from the payment terms of the invoice table, and its province is the smallest
+    province id among its lines.
+    """
+    status = F.lower(F.trim("invoice_status"))
+    per_invoice = waterfall.groupBy("invoice_no").agg(
+        F.max(status.isin(*CLOSED_STATUSES).cast("int")).alias("_closed"),
+        F.min("province_id").alias("province_id"))
+    inv = invoice_rollup(waterfall).join(per_invoice, "invoice_no").filter(F.col("_closed") == 0)
+    past_due = F.datediff(F.to_date(F.lit(as_of)), F.col("due_date"))
+    bucket = None
+    for bound, label in AGING_BUCKETS:
+        cond = past_due <= bound
+        bucket = F.when(cond, label) if bucket is None else bucket.when(cond, label)
+    bucket = bucket.otherwise("over_90")
+    return (inv.filter(F.col("invoice_date") <= F.to_date(F.lit(as_of)))
+               .groupBy("province_id", bucket.alias("bucket"))
+               .agg(F.count(F.lit(1)).alias("invoices"), F.sum("payable").cast("decimal(18,2)").alias("payable"),
+                    F.max(past_due).cast("int").alias("max_days_past_due")))
+
+
+def run_receivables_aging(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return receivables_aging(margin_waterfall(t.invoice_lines, t.products, t.tax_rules))
+
+
+RECEIVABLES_AGING_SQL = f"""
+WITH {INVOICES_CTE},
+st AS (SELECT invoice_no, max(CASE WHEN lower(trim(invoice_status)) IN ('paid', 'cancelled') THEN 1 ELSE 0 END)
+              AS closed, min(province_id) AS province_id FROM wf GROUP BY ALL),
+o AS (SELECT inv.*, st.province_id, DATE '2025-12-31' - CAST(invoice_date + terms_days AS DATE) AS pd
+      FROM inv JOIN st USING (invoice_no) WHERE st.closed = 0 AND invoice_date <= DATE '2025-12-31')
+SELECT province_id, CASE WHEN pd <= 0 THEN 'not_due' WHEN pd <= 30 THEN '1-30' WHEN pd <= 60 THEN '31-60'
+                         WHEN pd <= 90 THEN '61-90' ELSE 'over_90' END AS bucket,
+       count(*) AS invoices, CAST(sum(payable) AS DECIMAL(18,2)) AS payable, CAST(max(pd) AS INTEGER) AS max_days_past_due
+FROM o GROUP BY ALL"""
+
+
 # ---------------------------------------------------------------- line checks
 
 def price_deviation(lines: DataFrame, products: DataFrame, tolerance: float = 0.2) -> DataFrame:

@@ -267,3 +267,26 @@ def test_priced_line_example(spark):
     r = price_lines(lines, products).first()
     assert (r["gross"], r["vat_amount"], r["net"]) == (Decimal("270.00"), Decimal("48.60"), Decimal("256.50"))
     assert r["sku"] == "SKU-1"
+
+
+def test_join_patterns(spark):
+    from starforge.functions.text import matches_any
+    from starforge.operators.joins import (count_where, enrich, flatten, keep_matching, members,
+                                           split_by_parent)
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, k string")
+    lookup = spark.createDataFrame([("a", 10)], "k string, v int")
+    got = {r["id"]: r["v"] for r in enrich(rows, lookup, ["k"], {"v": 0}).collect()}
+    assert got == {1: 10, 2: 0, 3: 0}
+    ok, missing = split_by_parent(rows, lookup, ["k"])
+    assert [r["id"] for r in ok.collect()] == [1] and sorted(r["id"] for r in missing.collect()) == [2, 3]
+    assert keep_matching(rows, lookup, ["k"]).count() == 1
+    nested = spark.createDataFrame([("d", ["x", "y"]), ("e", None), ("f", [])], "d string, items array<string>")
+    flat = [(r["d"], r["position"], r["item"]) for r in flatten(nested, "items", "item").collect()]
+    assert flat == [("d", 0, "x"), ("d", 1, "y")]
+    grp = spark.createDataFrame([("m", "s2"), ("m", "s1"), ("m", "s1"), (None, "s3")], "g string, s string")
+    assert [tuple(r) for r in members(grp, ["g"], "s").collect()] == [("m", ["s1", "s2"])]
+    counts = count_where(rows, [], {"has_k": F.col("k").isNotNull(), "big": F.col("id") > 1}).first()
+    assert (counts["has_k"], counts["big"]) == (2, 2)
+    text = spark.createDataFrame([("Gerente de Ventas",), ("SUPERVISOR",), ("Chofer",), ("a.b",)], "t string")
+    assert [r[0] for r in text.select(matches_any("t", ["gerente", "supervisor", "."])).collect()] == \
+        [True, True, False, True]
