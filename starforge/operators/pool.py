@@ -4,25 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.ranking import running_totals
+
 
 def assign_from_pool(df: DataFrame, pool: DataFrame, row_group: Sequence[Column],
                      pool_group: Sequence[str], pool_key: str, draw: Column, out: str) -> DataFrame:
     """Give each row one member of its group's pool: the member at index floor(draw * size)
     when the pool is sorted by ``pool_key``. A row whose group has no pool gets null.
 
-    The pool is numbered per group and joined on (group, index), an equi-join, so a
-    large pool is never gathered into arrays and a big group spreads over many tasks.
+    The pool is numbered with a range-partitioned running count over (group, member), so
+    even a group holding most of the pool is numbered by many tasks; each member's index
+    within its group is its overall rank minus the group's first rank. Rows are then
+    joined on (group, index), an equi-join: no pool is gathered into arrays or one task.
     """
-    numbered = (pool.select(*[F.col(c).alias(f"_p{i}") for i, c in enumerate(pool_group)],
-                            F.col(pool_key).alias("_member"))
-                    .withColumn("_idx", F.row_number().over(
-                        Window.partitionBy(*[f"_p{i}" for i in range(len(pool_group))])
-                        .orderBy("_member")) - 1))
-    sizes = numbered.groupBy(*[f"_p{i}" for i in range(len(pool_group))]).agg(
-        F.count(F.lit(1)).alias("_size"))
+    gcols = [f"_p{i}" for i in range(len(pool_group))]
+    members = pool.select(*[F.col(c).alias(g) for c, g in zip(pool_group, gcols)],
+                          F.col(pool_key).alias("_member"))
+    ranked = running_totals(members, [*[F.col(g).asc_nulls_first() for g in gcols], F.col("_member").asc()],
+                            {"_rank": None})
+    sizes = ranked.groupBy(*gcols).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    numbered = ranked.join(sizes.select(*gcols, "_first"), gcols).select(
+        *gcols, "_member", (F.col("_rank") - F.col("_first")).alias("_idx"))
+    sizes = sizes.drop("_first")
     staged = df.withColumn("_draw", draw)
     for i, expr in enumerate(row_group):
         staged = staged.withColumn(f"_g{i}", expr)
