@@ -142,6 +142,58 @@ PARETO_CUSTOMERS_SQL = _pareto_sql("customer_id")
 PARETO_ROUTES_SQL = _pareto_sql("route_code", ", rank / n AS route_share")
 
 
+# Class bounds on the running revenue share before a SKU: A while under 80%, B under 95%.
+ABC_BOUNDS = ((0.80, "A"), (0.95, "B"))
+
+
+def abc_classes(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """ABC classes of SKUs per year by cumulative revenue share (ranked by revenue, ties by
+    SKU): a SKU is A while the share of the SKUs before it is under 80%, B under 95%, else C.
+
+    One range-partitioned running total over (year, revenue desc, SKU) serves every year:
+    a year's running share is the global running sum minus the sum before the year's
+    first SKU, so no year is ever sorted in a single task.
+    """
+    j = lines_with_products(lines, products, "inner")
+    per = j.groupBy(F.year("sold_date").alias("year"), "sku").agg(
+        F.coalesce(_sum_money(revenue()), F.lit(0).cast(MONEY)).alias("revenue"))
+    order = [F.col("year").asc(), F.col("revenue").desc(), F.col("sku").asc()]
+    ranked = running_totals(per, order, {"_run": F.col("revenue").cast("decimal(38,2)"), "_pos": None})
+    start = ranked.groupBy(F.col("year").alias("_y")).agg(
+        F.min(F.col("_run") - F.col("revenue")).alias("_base"), F.min("_pos").alias("_first"),
+        F.sum("revenue").alias("_year_total"))
+    j2 = ranked.join(start, ranked["year"] == start["_y"])
+    total = F.col("_year_total").cast("double")
+    before = (F.col("_run") - F.col("revenue") - F.col("_base")).cast("double")
+    share_before = F.try_divide(before, total)
+    cls = F.when(share_before < ABC_BOUNDS[0][0], "A").when(share_before < ABC_BOUNDS[1][0], "B").otherwise("C")
+    return j2.select("year", "sku", (F.col("_pos") - F.col("_first") + 1).alias("rank"), "revenue",
+                     F.try_divide((F.col("_run") - F.col("_base")).cast("double"), total).alias("cum_share"),
+                     cls.alias("abc_class"))
+
+
+def run_product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return abc_classes(t.invoice_lines, t.products)
+
+
+PRODUCT_ABC_SQL = f"""
+WITH {CURRENT_LINES_CTE}, {PRODUCT_LOOKUP_CTE},
+r AS (SELECT CAST(year(c.sold_date) AS INTEGER) AS year, p.sku_n AS sku,
+             coalesce(CAST(sum(CAST(c.quantity AS DECIMAL(10,0)) * c.unit_price) AS DECIMAL(18,2)), 0) AS revenue
+      FROM cur c JOIN prod p ON upper(trim(c.sku)) = p.sku_n GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY revenue DESC, sku) AS rank,
+             sum(revenue) OVER (PARTITION BY year ORDER BY revenue DESC, sku
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run,
+             sum(revenue) OVER (PARTITION BY year) AS total FROM r)
+SELECT year, sku, rank, CAST(revenue AS DECIMAL(18,2)) AS revenue,
+       CASE WHEN total = 0 THEN NULL ELSE CAST(run AS DOUBLE) / CAST(total AS DOUBLE) END AS cum_share,
+       CASE WHEN total = 0 THEN 'C'
+            WHEN CAST(run - revenue AS DOUBLE) / CAST(total AS DOUBLE) < 0.8 THEN 'A'
+            WHEN CAST(run - revenue AS DOUBLE) / CAST(total AS DOUBLE) < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM k"""
+
+
 # ---------------------------------------------------------------- plan totals
 
 def plan_totals(lines: DataFrame, lines_per_invoice: int = 3, net_ratio: str = "0.95") -> DataFrame:

@@ -71,7 +71,10 @@ FROM b LEFT JOIN prod p ON b.sku = p.sku_n"""
 def stock_cover(moves: DataFrame, as_of: str = AS_OF, window_days: int = 90) -> DataFrame:
     """Days of cover at ``as_of``: stock on hand against the average daily outflow of the
     last ``window_days`` days (both ends included)."""
-    d = daily_moves(moves).filter(F.col("move_date") <= F.to_date(F.lit(as_of)))
+    # Copies of a movement are identical, so bounding the time before the dedup is safe and
+    # lets the bound reach the Parquet scan as a pushed filter.
+    next_day = F.to_timestamp_ntz(F.date_add(F.to_date(F.lit(as_of)), 1).cast("string"))
+    d = daily_moves(moves.filter(F.col("moved_at") < next_day))
     start = F.date_sub(F.to_date(F.lit(as_of)), window_days - 1)
     agg = d.groupBy("sku", "location_id").agg(
         F.sum(F.col("qty_in") - F.col("qty_out")).cast("bigint").alias("on_hand"),
