@@ -25,7 +25,7 @@ from starforge.operators.ranking import sequence_numbers
 from starforge.operators.weights import assign_weighted, cumulative_bounds, normalize_weights
 from starforge.plans.common import (AS_OF, CALENDAR_END, CALENDAR_START, MONTH_FACTORS,
                                     product_lookup, rule_rows)
-from starforge.session import ensure_checkpoint_dir
+from starforge.session import dataset_output, ensure_checkpoint_dir
 from starforge.sources.sinks import store
 from starforge.sources.tables import Tables
 
@@ -776,34 +776,34 @@ def _dims(t: Tables) -> dict[str, DataFrame]:
 
 
 def run_build_calendar(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return store(spark, build_calendar(spark, Tables(spark, root).holidays), "calendar", out)
+    return store(spark, build_calendar(spark, Tables(spark, root).holidays), "calendar", dataset_output(spark, root, out))
 
 
 def run_build_geography(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return store(spark, build_geography(t.provinces, t.rule_values), "geography", out)
+    return store(spark, build_geography(t.provinces, t.rule_values), "geography", dataset_output(spark, root, out))
 
 
 def run_build_warehouses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    store(spark, plants(t.depots), "plants", out)
-    return store(spark, build_warehouses(t.depots), "warehouses", out)
+    store(spark, plants(t.depots), "plants", dataset_output(spark, root, out))
+    return store(spark, build_warehouses(t.depots), "warehouses", dataset_output(spark, root, out))
 
 
 def run_build_departments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return store(spark, build_departments(Tables(spark, root).org_units), "departments", out)
+    return store(spark, build_departments(Tables(spark, root).org_units), "departments", dataset_output(spark, root, out))
 
 
 def run_build_positions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return store(spark, build_positions(t.org_units, build_departments(t.org_units)), "positions", out)
+    return store(spark, build_positions(t.org_units, build_departments(t.org_units)), "positions", dataset_output(spark, root, out))
 
 
 def run_build_dcs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the centre table and the sites whose province name did not match."""
     t = Tables(spark, root)
-    dcs = store(spark, build_dcs(t.depots, t.provinces), "dcs", out)
-    store(spark, dcs.filter(~F.col("province_matched")), "dcs_unmatched_province", out)
+    dcs = store(spark, build_dcs(t.depots, t.provinces), "dcs", dataset_output(spark, root, out))
+    store(spark, dcs.filter(~F.col("province_matched")), "dcs_unmatched_province", dataset_output(spark, root, out))
     return dcs
 
 
@@ -812,31 +812,31 @@ def run_build_products(spark: SparkSession, root: str, out: str | None = None) -
     from starforge.plans.quality import excise_audit
     t = Tables(spark, root)
     store(spark, excise_audit(t.products, t.tax_rules).filter(F.col("status") != "matched"),
-          "product_tax_exceptions", out)
-    return store(spark, build_products(t.products, t.tax_rules), "products", out)
+          "product_tax_exceptions", dataset_output(spark, root, out))
+    return store(spark, build_products(t.products, t.tax_rules), "products", dataset_output(spark, root, out))
 
 
 def run_build_channels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return store(spark, build_channels(Tables(spark, root).rule_values), "channels", out)
+    return store(spark, build_channels(Tables(spark, root).rule_values), "channels", dataset_output(spark, root, out))
 
 
 def run_build_promotions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return store(spark, build_promotions(Tables(spark, root).rule_values), "promotions", out)
+    return store(spark, build_promotions(Tables(spark, root).rule_values), "promotions", dataset_output(spark, root, out))
 
 
 def run_build_clusters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return store(spark, build_clusters(Tables(spark, root).rule_values), "clusters", out)
+    return store(spark, build_clusters(Tables(spark, root).rule_values), "clusters", dataset_output(spark, root, out))
 
 
 def run_build_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     dim = build_customers(t.customers, t.provinces, t.rule_values, build_clusters(t.rule_values))
-    return store(spark, dim, "customers", out)
+    return store(spark, dim, "customers", dataset_output(spark, root, out))
 
 
 def run_build_employees(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return store(spark, _dims(t)["employees"], "employees", out)
+    return store(spark, _dims(t)["employees"], "employees", dataset_output(spark, root, out))
 
 
 def sellers_of(t: Tables) -> DataFrame:
@@ -845,7 +845,7 @@ def sellers_of(t: Tables) -> DataFrame:
 
 
 def run_build_sellers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return store(spark, sellers_of(Tables(spark, root)), "sellers", out)
+    return store(spark, sellers_of(Tables(spark, root)), "sellers", dataset_output(spark, root, out))
 
 
 def vehicles_of(t: Tables) -> DataFrame:
@@ -853,7 +853,7 @@ def vehicles_of(t: Tables) -> DataFrame:
 
 
 def run_build_vehicles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return store(spark, vehicles_of(Tables(spark, root)), "vehicles", out)
+    return store(spark, vehicles_of(Tables(spark, root)), "vehicles", dataset_output(spark, root, out))
 
 
 def run_route_quota(spark: SparkSession, root: str) -> DataFrame:
@@ -866,4 +866,4 @@ def run_build_routes(spark: SparkSession, root: str, out: str | None = None) ->
     dcs = _dims(t)["dcs"]
     vehicles, sellers = vehicles_of(t), sellers_of(t)
     quota = materialize(route_quota(dcs, t.depots, vehicles, sellers))
-    return store(spark, build_routes(quota, dcs, t.provinces, vehicles, sellers), "routes", out)
+    return store(spark, build_routes(quota, dcs, t.provinces, vehicles, sellers), "routes", dataset_output(spark, root, out))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans import dimensions as dim
-from starforge.session import output_dir
+from starforge.session import dataset_output
 from starforge.sources.sinks import store
 from starforge.sources.tables import Tables
 
@@ -64,5 +64,5 @@ def stored_counts(stored: dict[str, DataFrame]) -> DataFrame:
 def run_publish_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the star under ``out`` (default: the session's output folder) and report
     the stored row counts."""
-    target = output_dir(spark, out).rstrip("/") + "/star"
+    target = dataset_output(spark, root, out).rstrip("/") + "/star"
     return stored_counts(publish_star(spark, Tables(spark, root), target))

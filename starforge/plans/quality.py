@@ -13,6 +13,7 @@ from starforge.operators.conform import conform
 from starforge.operators.quality import check_unique, column_profile, orphan_count
 from starforge.operators.weights import check_weights, normalize_weights
 from starforge.plans.common import PRODUCT_LOOKUP_CTE, product_lookup, rule_rows
+from starforge.session import dataset_output
 from starforge.sources.sinks import store
 from starforge.sources.tables import Tables, schema_of
 
@@ -56,7 +57,7 @@ def quality_report(t: Tables, tables=QUALITY_TABLES, references=REFERENCES) -> D
 def run_data_quality_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the report with the time it was taken; return the report columns."""
     report = quality_report(Tables(spark, root)).withColumn("checked_at", F.current_timestamp())
-    stored = store(spark, report, "data_quality_report", out)
+    stored = store(spark, report, "data_quality_report", dataset_output(spark, root, out))
     return stored.drop("checked_at")
 
 

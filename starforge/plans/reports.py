@@ -22,6 +22,7 @@ from starforge.plans.common import (BASE_YEAR, CALENDAR_END, CALENDAR_START, CUR
                                     CURRENT_YEAR, MONTH_FACTORS, PRODUCT_LOOKUP_CTE, channel_of,
                                     dec, lines_with_products, region_of, revenue)
 from starforge.plans.sales import WATERFALL_CTE, margin_waterfall
+from starforge.session import dataset_output
 from starforge.sources.sinks import store
 from starforge.sources.tables import Tables
 
@@ -765,10 +766,10 @@ def run_orphan_sales_lines(spark: SparkSession, root: str, out: str | None = Non
     """Store matched lines and the reject list separately; return the reject list."""
     t = Tables(spark, root)
     flagged = orphan_lines(t.invoice_lines, t.customers, t.products)
-    store(spark, flagged.filter(F.col("missing").isNull()).drop("missing"), "sales_lines_matched", out)
+    store(spark, flagged.filter(F.col("missing").isNull()).drop("missing"), "sales_lines_matched", dataset_output(spark, root, out))
     rejects = flagged.filter(F.col("missing").isNotNull()).select("line_id", "customer_id", "sku",
                                                                   "missing")
-    return store(spark, rejects, "sales_lines_rejected", out)
+    return store(spark, rejects, "sales_lines_rejected", dataset_output(spark, root, out))
 
 
 ORPHAN_LINES_SQL = f"""

@@ -17,7 +17,8 @@ from starforge.functions.money import money
 from starforge.functions.text import band, norm
 from starforge.operators.dedup import current_lines
 from starforge.plans.common import (CURRENT_LINES_CTE, PRODUCT_LOOKUP_CTE, STANDARD_DISCOUNT,
-                                    VAT_RATE, dec, lines_with_products, product_lookup)
+                                    VAT_RATE, dec, lines_with_products)
+from starforge.session import dataset_output
 from starforge.sources.sinks import store
 from starforge.sources.tables import Tables
 
@@ -49,7 +50,7 @@ def run_price_sales_lines(spark: SparkSession, root: str, out: str | None = None
     """Price the current sales lines and store them as the ``sales_priced`` fact."""
     t = Tables(spark, root)
     priced = price_lines(t.invoice_lines, t.products).select(*PRICED_COLUMNS)
-    return store(spark, priced, "sales_priced", out)
+    return store(spark, priced, "sales_priced", dataset_output(spark, root, out))
 
 
 PRICED_LINES_SQL = f"""
@@ -146,7 +147,7 @@ def run_sales_margin_waterfall(spark: SparkSession, root: str, out: str | None =
     """Store the full sales fact with every amount as ``sales_fact``."""
     t = Tables(spark, root)
     fact = margin_waterfall(t.invoice_lines, t.products, t.tax_rules).select(*WATERFALL_COLUMNS)
-    return store(spark, fact, "sales_fact", out)
+    return store(spark, fact, "sales_fact", dataset_output(spark, root, out))
 
 
 WATERFALL_CTE = f"""{CURRENT_LINES_CTE}, {PRODUCT_LOOKUP_CTE},
@@ -215,7 +216,7 @@ def invoices(t: Tables) -> DataFrame:
 
 def run_invoice_rollup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the invoice table built from the line waterfall."""
-    return store(spark, invoices(Tables(spark, root)), "invoices", out)
+    return store(spark, invoices(Tables(spark, root)), "invoices", dataset_output(spark, root, out))
 
 
 INVOICES_CTE = f"""{WATERFALL_CTE},

@@ -16,6 +16,7 @@ from starforge.functions.text import norm
 from starforge.operators.dedup import current_lines
 from starforge.operators.ranking import running_totals
 from starforge.plans.common import AS_OF, CURRENT_LINES_CTE, PRODUCT_LOOKUP_CTE, product_lookup
+from starforge.session import dataset_output
 from starforge.sources.sinks import store
 from starforge.sources.tables import Tables
 
@@ -48,7 +49,7 @@ def inventory_balance(moves: DataFrame, products: DataFrame) -> DataFrame:
 def run_inventory_balance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the daily inventory fact."""
     t = Tables(spark, root)
-    return store(spark, inventory_balance(t.stock_moves, t.products), "inventory_daily", out)
+    return store(spark, inventory_balance(t.stock_moves, t.products), "inventory_daily", dataset_output(spark, root, out))
 
 
 DAILY_MOVES_CTE = """um AS (

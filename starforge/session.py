@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +57,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+def dataset_output(spark: SparkSession, root: str, out: str | None = None) -> str:
+    """Output folder for tables built from the inputs under ``root``: ``out`` when given,
+    else a folder of the session's output folder named after ``root``, so tables built
+    from different inputs never mix (incremental jobs merge into what is stored there)."""
+    if out:
+        return out
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", root.rstrip("/").rsplit("/", 1)[-1]) or "root"
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
+    return f"{output_dir(spark).rstrip('/')}/{name}-{digest}"
+
+
 def output_dir(spark: SparkSession, out: str | None = None) -> str:
     """Where jobs store their tables: ``out``, else ``spark.starforge.output.dir``,
     else a ``tables`` folder under the shared checkpoint folder."""

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from starforge.functions.text import norm
 from starforge.plans.common import product_lookup
-from starforge.session import ensure_checkpoint_dir, output_dir
+from starforge.session import dataset_output, ensure_checkpoint_dir
 from starforge.sources.sinks import write_table
 from starforge.sources.tables import schema_of
 
@@ -92,7 +92,7 @@ def ingest_invoice_lines(spark: SparkSession, paths: Sequence[str], products: Da
 
 def run_ingest_invoice_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     from starforge.sources.tables import read_table, table_path
-    target = output_dir(spark, out).rstrip("/") + "/ingest"
+    target = dataset_output(spark, root, out).rstrip("/") + "/ingest"
     return ingest_invoice_lines(spark, [table_path(root, "invoice_lines")], read_table(spark, root, "products"),
                                 target)
 
@@ -131,7 +131,7 @@ def ingest_stock_moves(spark: SparkSession, paths: Sequence[str], products: Data
 
 def run_ingest_stock_moves(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     from starforge.sources.tables import read_table, table_path
-    target = output_dir(spark, out).rstrip("/") + "/ingest"
+    target = dataset_output(spark, root, out).rstrip("/") + "/ingest"
     return ingest_stock_moves(spark, [table_path(root, "stock_moves")], read_table(spark, root, "products"), target)
 
 
