@@ -23,7 +23,7 @@ CURRENT_YEAR = 2025
 MONTH_FACTORS = (0.95, 0.90, 1.00, 1.05, 1.00, 1.15, 1.25, 1.20, 0.95, 1.00, 1.10, 1.40)
 
 PRODUCT_ORDER = ["list_price", "product_name", "brand", "category", "flavour", "litres", "package",
-                 "units_per_case", "unit_cost", "sales_weight", "is_active", "image_url"]
+                 "units_per_case", "unit_cost", "sales_weight", "is_active", "image_url", "sku"]
 
 
 def dec(x) -> Column:
@@ -32,12 +32,14 @@ def dec(x) -> Column:
 
 
 def product_lookup(products: DataFrame) -> DataFrame:
-    """One product per ``upper(trim(sku))``: copies dropped, the lowest list price kept.
+    """One product per ``upper(trim(sku))``: the row with the lowest list price.
 
-    Adds ``sku_n``, the matching form of the SKU. The catalogue is a small master, so
-    joins against it are broadcast by the planner's size check.
+    Ties are broken on every other column, so exact copies of a row are interchangeable
+    and need no separate de-duplication. Adds ``sku_n``, the matching form of the SKU.
+    The catalogue is a small master, so joins against it are broadcast by the planner's
+    size check.
     """
-    p = products.distinct().withColumn("sku_n", norm("sku"))
+    p = products.withColumn("sku_n", norm("sku"))
     order = [F.col(c).asc_nulls_last() for c in PRODUCT_ORDER]
     return first_per_key(p, ["sku_n"], order)
 
@@ -98,7 +100,7 @@ PRODUCT_LOOKUP_CTE = """prod AS (
         product_name ASC NULLS LAST, brand ASC NULLS LAST, category ASC NULLS LAST,
         flavour ASC NULLS LAST, litres ASC NULLS LAST, package ASC NULLS LAST,
         units_per_case ASC NULLS LAST, unit_cost ASC NULLS LAST, sales_weight ASC NULLS LAST,
-        is_active ASC NULLS LAST, image_url ASC NULLS LAST) AS rn
+        is_active ASC NULLS LAST, image_url ASC NULLS LAST, sku ASC NULLS LAST) AS rn
     FROM (SELECT DISTINCT * FROM products)) WHERE rn = 1)"""
 
 CURRENT_CUSTOMERS_CTE = """cc AS (

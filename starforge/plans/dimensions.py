@@ -390,7 +390,7 @@ WITH prod AS (
         product_name ASC NULLS LAST, brand ASC NULLS LAST, category ASC NULLS LAST,
         flavour ASC NULLS LAST, litres ASC NULLS LAST, package ASC NULLS LAST,
         units_per_case ASC NULLS LAST, unit_cost ASC NULLS LAST, sales_weight ASC NULLS LAST,
-        is_active ASC NULLS LAST, image_url ASC NULLS LAST) AS rn
+        is_active ASC NULLS LAST, image_url ASC NULLS LAST, sku ASC NULLS LAST) AS rn
     FROM (SELECT DISTINCT * FROM products)) WHERE rn = 1),
 r AS (SELECT DISTINCT upper(trim(brand)) AS tb, upper(trim(category)) AS tc, has_excise, excise_rate FROM tax_rules),
 j AS (SELECT p.*, r.tb, r.has_excise AS he, r.excise_rate AS er, trim(p.category) AS cat FROM prod p

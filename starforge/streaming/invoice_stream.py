@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starforge.functions.dates import delay_micros
 from starforge.plans.common import revenue
 from starforge.sources.tables import schema_of
-from starforge.streaming.upsert import merge_latest, read_latest, stored_versions
+from starforge.streaming.upsert import DEFAULT_BUCKETS, merge_latest, read_latest, stored_versions
 
 LATE_AFTER_DAYS = 30
 
@@ -35,10 +35,12 @@ def _run(query: StreamingQuery) -> None:
 
 
 def start_latest_lines(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                       max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Stream sales lines into ``sink``, keeping the latest version of each line."""
+                       max_files: int | None = None, available_now: bool = True,
+                       buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+    """Stream sales lines into ``sink``, keeping the latest version of each line. The
+    sink is hash-bucketed by line id into ``buckets`` partitions; size it to the table."""
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        merge_latest(batch, sink, "line_id", "loaded_at")
+        merge_latest(batch, sink, "line_id", "loaded_at", buckets)
 
     writer = _source(spark, landing, max_files).writeStream.foreachBatch(upsert) \
         .option("checkpointLocation", checkpoint)
@@ -47,9 +49,9 @@ def start_latest_lines(spark: SparkSession, landing: str, sink: str, checkpoint:
 
 
 def stream_latest_lines(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Process every file now in ``landing`` and return the sink table."""
-    _run(start_latest_lines(spark, landing, sink, checkpoint, max_files))
+    _run(start_latest_lines(spark, landing, sink, checkpoint, max_files, buckets=buckets))
     return read_latest(spark, sink, schema_of("invoice_lines"))
 
 
@@ -66,37 +68,43 @@ def daily_sales(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Dat
 
 
 def start_daily_sales(spark: SparkSession, landing: str, lines_table: str, daily_table: str,
-                      checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+                      checkpoint: str, max_files: int | None = None,
+                      buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Stream sales lines into a latest-version line table and keep per-day totals.
 
-    After each micro-batch is merged, the days it touched (its own sale days and those
-    of the versions it replaced) are recomputed from the line table and only those day
+    After each micro-batch is merged, the sale months it touched (its own and those of
+    the versions it replaced) are recomputed from the line table and only those month
     partitions of the daily table are replaced. Corrections therefore update their day,
     and a replayed micro-batch rewrites the same values.
     """
     schema = schema_of("invoice_lines")
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        replaced_days = stored_versions(batch, lines_table, "line_id").select("sold_date")
-        # Sale days are bounded by the calendar, so this list stays small.
-        days = [r[0] for r in batch.select("sold_date").union(replaced_days).distinct().collect()]
-        merge_latest(batch, lines_table, "line_id", "loaded_at", sort_by="sold_date")
-        if not days:
+        replaced = stored_versions(batch, lines_table, "line_id", buckets).select("sold_date")
+        # Sale months are bounded by the calendar, so this list stays small.
+        months = [r[0] for r in batch.select("sold_date").union(replaced)
+                  .select(F.trunc("sold_date", "month")).distinct().collect()]
+        merge_latest(batch, lines_table, "line_id", "loaded_at", buckets, sort_by="sold_date")
+        if not months:
             return
-        current = read_latest(spark, lines_table, schema).filter(F.col("sold_date").isin(days))
-        (daily_sales(current).repartition("sold_date").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("sold_date").parquet(daily_table))
+        current = read_latest(spark, lines_table, schema).filter(
+            F.trunc("sold_date", "month").isin(months))
+        daily = daily_sales(current).withColumn("sale_month", F.trunc("sold_date", "month"))
+        (daily.repartition("sale_month").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("sale_month").parquet(daily_table))
 
     return (_source(spark, landing, max_files).writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-DAILY_SCHEMA = "dc_id string, lines bigint, units bigint, revenue decimal(18,2), late_lines bigint, sold_date date"
+DAILY_SCHEMA = ("sold_date date, dc_id string, lines bigint, units bigint, revenue decimal(18,2), "
+                "late_lines bigint, sale_month date")
 
 
 def stream_daily_sales(spark: SparkSession, landing: str, lines_table: str, daily_table: str,
-                       checkpoint: str, max_files: int | None = None) -> DataFrame:
+                       checkpoint: str, max_files: int | None = None,
+                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Process every file now in ``landing`` and return the daily table."""
-    _run(start_daily_sales(spark, landing, lines_table, daily_table, checkpoint, max_files))
+    _run(start_daily_sales(spark, landing, lines_table, daily_table, checkpoint, max_files, buckets))
     stored = spark.read.schema(DAILY_SCHEMA).parquet(daily_table)
     return stored.select("sold_date", "dc_id", "lines", "units", "revenue", "late_lines")

@@ -35,15 +35,15 @@ def balance_updates(moves: DataFrame) -> DataFrame:
                   .select("sku", "location_id", "total_in", "total_out", "on_hand", "last_moved_at"))
 
 
-def _bucket():
-    return F.pmod(F.xxhash64("sku", "location_id"), F.lit(DEFAULT_BUCKETS)).cast("int")
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("sku", "location_id"), F.lit(buckets)).cast("int")
 
 
-def _write_changed(table: str):
+def _write_changed(table: str, buckets: int):
     def write(changed: DataFrame, _epoch: int) -> None:
         spark = changed.sparkSession
         ensure_checkpoint_dir(spark)
-        changed = changed.withColumn(BUCKET, _bucket())
+        changed = changed.withColumn(BUCKET, _bucket(buckets))
         touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
         if not touched:
             return
@@ -60,19 +60,19 @@ def _write_changed(table: str):
 
 
 def start_stock_balance(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                        max_files: int | None = None) -> StreamingQuery:
+                        max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     reader = spark.readStream.schema(schema_of("stock_moves"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return (balance_updates(reader.parquet(landing)).writeStream.outputMode("update")
-            .foreachBatch(_write_changed(table)).option("checkpointLocation", checkpoint)
+            .foreachBatch(_write_changed(table, buckets)).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def stream_stock_balance(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                         max_files: int | None = None) -> DataFrame:
+                         max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Process every movement file now in ``landing`` and return the balance table."""
-    q = start_stock_balance(spark, landing, table, checkpoint, max_files)
+    q = start_stock_balance(spark, landing, table, checkpoint, max_files, buckets)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
