@@ -668,8 +668,8 @@ def build_vehicles(fleet: DataFrame, dcs: DataFrame, rule_values: DataFrame,
     expected mileage."""
     c = dcs.select(F.col("dc_id").alias("_d"), is_main_centre(F.col("dc_type"), F.col("dc_id")).alias("_main"))
     v = fleet.join(c, fleet["dc_id"] == c["_d"], "left")
-    cls = F.when(F.coalesce(F.col("_main"), F.lit(False)) | F.col("dc_id").contains("PRIN"), "main") \
-        .otherwise("regional")
+    # Only a known main centre counts as main; unknown centres are regional.
+    cls = F.when(F.coalesce(F.col("_main"), F.lit(False)), "main").otherwise("regional")
     v = v.withColumn("_cls", cls)
     mix = rule_rows(rule_values, "model_mix").withColumn("_gk", F.trim("group_key"))
     bounds = cumulative_bounds(mix, "member", "value", by=["_gk"])
