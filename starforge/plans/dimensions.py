@@ -754,6 +754,108 @@ def build_routes(quota: DataFrame, dcs: DataFrame, provinces: DataFrame, vehicle
                     "km", "speed_kmh", "hours", "frequency", F.col("_toll").cast(MONEY).alias("toll"))
 
 
+# ---------------------------------------------------------------- reference SQL of the staff and fleet tables
+
+EMPLOYEES_CTE = f"""{POSITIONS_CTE}, {DCS_CTE},
+roster AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY employee_id
+             ORDER BY hire_date DESC NULLS LAST, full_name DESC) AS rn FROM (SELECT DISTINCT * FROM staff)) WHERE rn = 1),
+posk AS (SELECT dept_key AS pd, lower(trim(title)) AS pt, min(position_key) AS position_key FROM pos GROUP BY ALL),
+dcr AS (SELECT dc_id, lower(trim(region)) AS reg,
+               row_number() OVER (PARTITION BY lower(trim(region)) ORDER BY dc_id) - 1 AS idx,
+               count(*) OVER (PARTITION BY lower(trim(region))) AS n FROM dcs),
+ee AS (SELECT r.*, dep.dept_key, posk.position_key, kd.dc_id AS kd, lower(trim(p.region)) AS hreg,
+              {_u_sql('r.employee_id', 'dc')} AS u
+       FROM roster r
+       LEFT JOIN dep ON lower(replace(trim(r.department), ' ', '_')) = lower(dep.dept_code)
+       LEFT JOIN posk ON posk.pd = dep.dept_key AND posk.pt = lower(trim(r.title))
+       LEFT JOIN (SELECT dc_id FROM dcs) kd ON r.dc_id = kd.dc_id
+       LEFT JOIN provinces p ON r.home_province_id = p.province_id),
+emp AS (SELECT employee_id, full_name, dept_key, position_key, trim(title) AS title,
+               coalesce(kd, (SELECT d.dc_id FROM dcr d WHERE d.reg = ee.hreg AND d.idx = floor(ee.u * d.n)),
+                        (SELECT min(dc_id) FROM dcs WHERE dc_type = 'Principal')) AS dc_id,
+               home_province_id, hire_date,
+               CAST(floor(CAST(DATE '2025-12-31' - hire_date AS DOUBLE) / 365) AS INTEGER) AS tenure_years,
+               CAST(monthly_salary AS DECIMAL(18,2)) AS monthly_salary,
+               upper(substr(trim(status), 1, 1)) || lower(substr(trim(status), 2)) AS status, contract_type
+        FROM ee)"""
+
+EMPLOYEES_SQL = f"WITH {EMPLOYEES_CTE} SELECT * FROM emp"
+
+SELLERS_CTE = f"""{EMPLOYEES_CTE},
+prof AS (SELECT f.profile, f.focus, t.v AS monthly_target, c.v AS commission, v.v AS visits_per_day,
+                coalesce(m.v = 1, false) AS is_manager
+         FROM (SELECT member AS profile, max(label) AS focus FROM rule_values WHERE rule = 'seller_focus' GROUP BY ALL) f
+         LEFT JOIN (SELECT member, CAST(max(value) AS DECIMAL(18,2)) AS v FROM rule_values
+                    WHERE rule = 'seller_target' GROUP BY ALL) t ON t.member = f.profile
+         LEFT JOIN (SELECT member, max(value) AS v FROM rule_values WHERE rule = 'seller_commission' GROUP BY ALL) c
+           ON c.member = f.profile
+         LEFT JOIN (SELECT member, CAST(max(value) AS INTEGER) AS v FROM rule_values
+                    WHERE rule = 'seller_visits' GROUP BY ALL) v ON v.member = f.profile
+         LEFT JOIN (SELECT member, max(value) AS v FROM rule_values WHERE rule = 'seller_is_manager' GROUP BY ALL) m
+           ON m.member = f.profile),
+s0 AS (SELECT e.* FROM emp e JOIN pos ON e.position_key = pos.position_key
+       WHERE e.status = 'Activo' AND pos.is_commercial),
+tt AS (SELECT DISTINCT title FROM s0 WHERE title IS NOT NULL),
+best AS (SELECT tt.title, first(p.profile ORDER BY CASE WHEN lower(tt.title) = lower(p.profile) THEN 0 ELSE 1 END,
+                p.profile) AS profile
+         FROM tt JOIN prof p ON contains(lower(tt.title), lower(p.profile)) GROUP BY tt.title),
+s1 AS (SELECT s0.*, coalesce(best.profile, CASE WHEN contains(lower(s0.title), 'vendedor') THEN 'Vendedor Preventa'
+                                             ELSE 'Promotor' END) AS profile,
+              contains(lower(s0.title), 'gerente') OR contains(lower(s0.title), 'supervisor') AS pool,
+              {_u_sql('s0.employee_id', 'mgr')} AS um
+       FROM s0 LEFT JOIN best ON s0.title = best.title),
+mp AS (SELECT dc_id, employee_id AS mid, row_number() OVER (PARTITION BY dc_id ORDER BY employee_id) - 1 AS idx,
+              count(*) OVER (PARTITION BY dc_id) AS n FROM s1 WHERE pool),
+sel AS (SELECT s1.employee_id AS seller_id, s1.dc_id, s1.title, s1.profile, prof.focus, prof.monthly_target,
+               prof.commission, CAST(CASE WHEN s1.pool THEN 0 ELSE prof.visits_per_day END AS INTEGER) AS visits_per_day,
+               prof.is_manager,
+               CASE WHEN s1.pool THEN NULL ELSE (SELECT mp.mid FROM mp WHERE mp.dc_id = s1.dc_id
+                                                  AND mp.idx = floor(s1.um * mp.n)) END AS manager_id
+        FROM s1 LEFT JOIN prof ON s1.profile = prof.profile)"""
+
+SELLERS_SQL = f"WITH {SELLERS_CTE} SELECT * FROM sel"
+
+VEHICLES_CTE = f"""{DCS_CTE},
+mix AS (SELECT trim(group_key) AS gk, member, value FROM rule_values WHERE rule = 'model_mix'),
+{_bounds_sql('mb', 'mix', 'gk')},
+vc AS (SELECT f.*, CASE WHEN d.dc_id IS NOT NULL AND (contains(upper(d.dc_type), 'PRINCIPAL') OR contains(d.dc_id, 'PRIN'))
+                        THEN 'main' ELSE 'regional' END AS cls, {_u_sql('f.vehicle_id', 'model')} AS u
+       FROM fleet f LEFT JOIN dcs d ON f.dc_id = d.dc_id),
+vm AS (SELECT vc.*, coalesce(trim(vc.model), {_alloc_sql('vc.u', 'mb', 'b.g = vc.cls')}) AS m,
+              vc.model IS NULL AS model_allocated FROM vc),
+veh AS (SELECT vehicle_id, plate, dc_id, m AS model, model_allocated,
+               (SELECT max(group_key) FROM rule_values r WHERE r.rule = 'vehicle_model' AND r.member = m) AS vehicle_type,
+               (SELECT max(value) FROM rule_values r WHERE r.rule = 'model_tonnes' AND r.member = m) AS tonnes,
+               (SELECT max(value) FROM rule_values r WHERE r.rule = 'model_m3' AND r.member = m) AS m3,
+               (SELECT max(value) FROM rule_values r WHERE r.rule = 'model_km_per_litre' AND r.member = m) AS km_per_litre,
+               (SELECT max(value) FROM rule_values r WHERE r.rule = 'model_daily_cost' AND r.member = m) AS daily_cost,
+               (SELECT max(value) FROM rule_values r WHERE r.rule = 'model_depreciation' AND r.member = m) AS depreciation,
+               upper(substr(trim(status), 1, 1)) || lower(substr(trim(status), 2)) AS status, build_year,
+               CAST(greatest(2025 - CAST(build_year AS INTEGER), 0) AS INTEGER) AS age_years,
+               CAST(greatest(2025 - CAST(build_year AS INTEGER), 0) * 20000 AS BIGINT) AS expected_km, odometer_km, has_gps,
+               CAST(purchase_value AS DECIMAL(18,2)) AS purchase_value FROM vm)"""
+
+VEHICLES_SQL = f"WITH {VEHICLES_CTE} SELECT * FROM veh"
+
+ROUTE_QUOTA_SQL = f"""
+WITH {SELLERS_CTE},
+mix AS (SELECT trim(group_key) AS gk, member, value FROM rule_values WHERE rule = 'model_mix'),
+{_bounds_sql('mb', 'mix', 'gk')},
+vc AS (SELECT f.*, CASE WHEN d.dc_id IS NOT NULL AND (contains(upper(d.dc_type), 'PRINCIPAL') OR contains(d.dc_id, 'PRIN'))
+                        THEN 'main' ELSE 'regional' END AS cls FROM fleet f LEFT JOIN dcs d ON f.dc_id = d.dc_id),
+wv AS (SELECT dc_id, count(*) AS n FROM vc
+       WHERE upper(substr(trim(status), 1, 1)) || lower(substr(trim(status), 2)) = 'Operativo' GROUP BY ALL),
+sv AS (SELECT dc_id, count(*) AS n FROM sel GROUP BY ALL),
+q AS (SELECT d.dc_id, CAST(coalesce(wv.n, 0) AS BIGINT) AS working_vehicles, CAST(coalesce(sv.n, 0) AS BIGINT) AS active_sellers,
+             CAST(CASE WHEN r.pallets IS NULL THEN 10000 ELSE greatest(floor(r.pallets / 50), 10) END AS INTEGER) AS cap
+      FROM dcs d LEFT JOIN wv ON wv.dc_id = d.dc_id LEFT JOIN sv ON sv.dc_id = d.dc_id
+      LEFT JOIN depots r ON r.site_id = d.dc_id)
+SELECT dc_id, working_vehicles, active_sellers, working_vehicles >= 1 AND active_sellers >= 1 AS covered, cap,
+       CAST(CASE WHEN working_vehicles >= 1 AND active_sellers >= 1
+                 THEN greatest(10, least(2 * working_vehicles, cap)) END AS INTEGER) AS route_count
+FROM q"""
+
+
 # ---------------------------------------------------------------- jobs
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from starforge.functions.money import money
 from starforge.functions.text import band
 from starforge.operators.dedup import current_lines
 from starforge.plans.common import revenue
-from starforge.plans.dimensions import _dims, sellers_of, vehicles_of
+from starforge.plans.common import CURRENT_LINES_CTE
+from starforge.plans.dimensions import EMPLOYEES_CTE, SELLERS_CTE, VEHICLES_CTE, _dims, sellers_of, vehicles_of
 from starforge.sources.tables import Tables
 
 MONEY = "decimal(18,2)"
@@ -131,3 +132,38 @@ def run_goal_attainment_forecast(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return goal_attainment(t.invoice_lines, sellers_of(t))
 
+
+
+TEAM_MEMBERS_SQL = f"""
+WITH {SELLERS_CTE}
+SELECT manager_id, CAST(count(DISTINCT seller_id) AS INTEGER) AS team_size,
+       list(DISTINCT seller_id ORDER BY seller_id) AS members
+FROM sel WHERE manager_id IS NOT NULL GROUP BY manager_id"""
+
+TENURE_BANDS_SQL = f"""
+WITH {EMPLOYEES_CTE}
+SELECT coalesce(dept_key, 'UNMATCHED') AS dept_key,
+       CASE WHEN tenure_years IS NULL THEN 'unknown' WHEN tenure_years < 1 THEN '0-1' WHEN tenure_years < 5 THEN '1-4'
+            WHEN tenure_years < 10 THEN '5-9' ELSE '10+' END AS band,
+       count(*) AS employees, count(*) FILTER (WHERE status = 'Activo') AS active,
+       CAST(round(avg(monthly_salary), 2) AS DECIMAL(18,2)) AS avg_salary
+FROM emp GROUP BY ALL"""
+
+SELLER_PERFORMANCE_SQL = f"""
+WITH {SELLERS_CTE}, {CURRENT_LINES_CTE},
+r AS (SELECT seller_id, date_trunc('month', sold_date)::DATE AS month,
+             sum(CAST(quantity AS DECIMAL(10,0)) * unit_price) AS rev FROM cur WHERE seller_id IS NOT NULL GROUP BY ALL)
+SELECT r.seller_id, r.month, CAST(r.rev AS DECIMAL(18,2)) AS revenue, CAST(sel.monthly_target AS DECIMAL(18,2)) AS target,
+       CASE WHEN sel.monthly_target IS NULL OR sel.monthly_target = 0 THEN NULL
+            ELSE CAST(r.rev AS DOUBLE) / CAST(sel.monthly_target AS DOUBLE) END AS attainment,
+       CAST(round(r.rev * CAST(sel.commission AS DECIMAL(12,6)), 2) AS DECIMAL(18,2)) AS commission
+FROM r JOIN sel ON r.seller_id = sel.seller_id"""
+
+BOOK_VALUE_SQL = f"""
+WITH {VEHICLES_CTE},
+a AS (SELECT vehicle_id, dc_id, purchase_value, age_years, depreciation,
+             CASE WHEN depreciation IS NULL THEN NULL ELSE CAST(round(least(purchase_value,
+               purchase_value * CAST(depreciation AS DECIMAL(12,6)) * CAST(age_years AS DECIMAL(10,0))), 2)
+               AS DECIMAL(18,2)) END AS accumulated FROM veh)
+SELECT *, CAST(purchase_value - accumulated AS DECIMAL(18,2)) AS book_value,
+       accumulated = purchase_value AS fully_depreciated FROM a"""
