@@ -195,6 +195,35 @@ SELECT year, sku, rank, CAST(revenue AS DECIMAL(18,2)) AS revenue,
 FROM k"""
 
 
+def route_weekday_load(lines: DataFrame) -> DataFrame:
+    """Per delivery route and ISO weekday: lines, invoices, distinct customers, units and
+    revenue of current lines, and the weekday's share of the route's lines, for planning
+    visit days. Lines without a route are left out."""
+    cur = current_lines(lines).filter(F.col("route_code").isNotNull())
+    per = cur.groupBy("route_code", iso_weekday("sold_date").alias("iso_weekday")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("invoice_no").alias("invoices"),
+        F.count_distinct("customer_id").alias("customers"), F.sum("quantity").cast("bigint").alias("units"),
+        _sum_money(revenue()).alias("revenue"))
+    tot = per.groupBy(F.col("route_code").alias("_r")).agg(F.sum("lines").alias("_route_lines"))
+    return (per.join(tot, per["route_code"] == tot["_r"])
+               .withColumn("line_share", F.col("lines") / F.col("_route_lines"))
+               .drop("_r", "_route_lines"))
+
+
+def run_route_weekday_load(spark: SparkSession, root: str) -> DataFrame:
+    return route_weekday_load(Tables(spark, root).invoice_lines)
+
+
+ROUTE_WEEKDAY_LOAD_SQL = f"""
+WITH {CURRENT_LINES_CTE},
+per AS (SELECT route_code, CAST(isodow(sold_date) AS INTEGER) AS iso_weekday, count(*) AS lines,
+               count(DISTINCT invoice_no) AS invoices, count(DISTINCT customer_id) AS customers,
+               CAST(sum(quantity) AS BIGINT) AS units,
+               CAST(sum(CAST(quantity AS DECIMAL(10,0)) * unit_price) AS DECIMAL(18,2)) AS revenue
+        FROM cur WHERE route_code IS NOT NULL GROUP BY ALL)
+SELECT *, lines / sum(lines) OVER (PARTITION BY route_code) AS line_share FROM per"""
+
+
 # ---------------------------------------------------------------- plan totals
 
 def plan_totals(lines: DataFrame, lines_per_invoice: int = 3, net_ratio: str = "0.95") -> DataFrame:
