@@ -67,7 +67,7 @@ KM_PER_YEAR = 20000
 MODEL_YEAR = 2025
 
 
-def _literal_weights(spark: SparkSession, pairs, member_type: str = "string") -> DataFrame:
+def _literal_weights(spark: SparkSession, pairs) -> DataFrame:
     """A small weight table from literal (member, weight) pairs, ordered as given."""
     rows = [(i, str(m), float(w)) for i, (m, w) in enumerate(pairs)]
     return spark.createDataFrame(rows, "ord int, member string, weight double")
@@ -645,8 +645,8 @@ def build_sellers(employees: DataFrame, positions: DataFrame, rule_values: DataF
     prof = _profiles(rule_values)
     titles = match_profiles(s, prof)
     s = s.join(titles, "title", "left").join(prof, "profile", "left")
-    s = s.withColumn("_pool", F.coalesce(
-        F.lower("title").contains("gerente") | F.lower("title").contains("supervisor"), F.lit(False)))
+    s = s.withColumn("_pool", F.coalesce(contains_any("title", MANAGER_KEYWORDS, ignore_case=True),
+                                         F.lit(False)))
     pool = s.filter(F.col("_pool")).select("dc_id", F.col("employee_id").alias("_mid"))
     s = assign_from_pool(s, pool, [F.col("dc_id")], ["dc_id"], "_mid", u("employee_id", "mgr"), "_manager")
     return s.select(

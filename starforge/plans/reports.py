@@ -263,10 +263,17 @@ SELECT year, units, lines, invoices, revenue, CAST((lines * 2 + 3) // 6 AS BIGIN
 # ---------------------------------------------------------------- arrivals and notes
 
 def late_arrivals(lines: DataFrame) -> DataFrame:
-    """Arrivals (distinct rows) per sales month by delay band, with the worst delay in hours."""
+    """Arrivals (distinct rows) per sales month by delay band, with the worst delay in hours.
+
+    Rows equal in (line_id, loaded_at) are copies of one arrival, so arrivals are taken
+    distinct on that key over only the columns the report needs; the scan reads four
+    columns instead of whole rows with their free-text notes.
+    """
     day = 86_400_000_000
     d = delay_micros("sold_at", "loaded_at")
-    arr = lines.distinct().select(month_start("sold_date").alias("sales_month"), d.alias("_d"))
+    arrivals = (lines.select("line_id", "loaded_at", "sold_at", "sold_date")
+                     .dropDuplicates(["line_id", "loaded_at"]))
+    arr = arrivals.select(month_start("sold_date").alias("sales_month"), d.alias("_d"))
     x = F.col("_d")
     return (arr.groupBy("sales_month")
                .agg(F.count(F.lit(1)).alias("arrivals"),

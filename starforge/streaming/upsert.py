@@ -55,13 +55,17 @@ def merge_latest(batch: DataFrame, path: str, key: str, version: str,
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
     schema = batch.schema
-    arriving = batch.withColumn(BUCKET, key_bucket(key, buckets))
-    touched = sorted(r[0] for r in arriving.select(BUCKET).distinct().collect())
-    if not touched:
-        return []
-    stored = read_latest(spark, path, schema).withColumn(BUCKET, key_bucket(key, buckets)) \
-        .filter(F.col(BUCKET).isin(touched))
-    merged = latest_per_key(stored.unionByName(arriving), [key], version).checkpoint(eager=True)
+    # The batch is read twice (its buckets, then the merge); keep it for the duration.
+    arriving = batch.withColumn(BUCKET, key_bucket(key, buckets)).persist()
+    try:
+        touched = sorted(r[0] for r in arriving.select(BUCKET).distinct().collect())
+        if not touched:
+            return []
+        stored = read_latest(spark, path, schema).withColumn(BUCKET, key_bucket(key, buckets)) \
+            .filter(F.col(BUCKET).isin(touched))
+        merged = latest_per_key(stored.unionByName(arriving), [key], version).checkpoint(eager=True)
+    finally:
+        arriving.unpersist()
     (merged.repartition(BUCKET).sortWithinPartitions(sort_by or key)
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .option("compression", "zstd").partitionBy(BUCKET).parquet(path))
