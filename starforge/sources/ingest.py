@@ -22,20 +22,74 @@ from starforge.sources.sinks import write_table
 from starforge.sources.tables import schema_of
 
 
-def _same_schema(actual: T.StructType, declared: T.StructType) -> bool:
-    return [(f.name, f.dataType) for f in actual.fields] == [(f.name, f.dataType) for f in declared.fields]
+def arrow_type(dtype: T.DataType):
+    """The Arrow type Spark writes to Parquet for a declared Spark type."""
+    import pyarrow as pa
+    simple = {T.StringType: pa.string(), T.LongType: pa.int64(), T.IntegerType: pa.int32(),
+              T.ShortType: pa.int16(), T.ByteType: pa.int8(), T.DoubleType: pa.float64(),
+              T.FloatType: pa.float32(), T.BooleanType: pa.bool_(), T.DateType: pa.date32(),
+              T.TimestampNTZType: pa.timestamp("us"), T.TimestampType: pa.timestamp("us", tz="UTC")}
+    for cls, arrow in simple.items():
+        if isinstance(dtype, cls):
+            return arrow
+    if isinstance(dtype, T.DecimalType):
+        return pa.decimal128(dtype.precision, dtype.scale)
+    if isinstance(dtype, T.ArrayType):
+        return pa.list_(arrow_type(dtype.elementType))
+    if isinstance(dtype, T.StructType):
+        return pa.struct([pa.field(f.name, arrow_type(f.dataType)) for f in dtype.fields])
+    raise TypeError(f"no Arrow type for {dtype}")
+
+
+def _signature(schema) -> str:
+    """Column names and types of an Arrow schema, ignoring nullability and metadata."""
+    import pyarrow as pa
+
+    def norm_type(t):
+        if pa.types.is_large_string(t):
+            return pa.string()
+        if pa.types.is_list(t) or pa.types.is_large_list(t):
+            return pa.list_(norm_type(t.value_type))
+        if pa.types.is_struct(t):
+            return pa.struct([pa.field(t.field(i).name, norm_type(t.field(i).type)) for i in range(t.num_fields)])
+        return t
+    return "|".join(f"{f.name}:{norm_type(f.type)}" for f in schema)
 
 
 def check_files(spark: SparkSession, paths: Sequence[str], table: str) -> tuple[list[str], list[str]]:
-    """Split input files into (accepted, refused) by comparing each file's schema with the
-    declared schema of ``table``. Only Parquet footers are read."""
+    """Split input files into (accepted, refused) by comparing each file's Parquet schema
+    with the declared schema of ``table``.
+
+    Spark lists the files; the footers are then read by the executors (Arrow, one task per
+    slice of files), so checking a first load of many thousands of files is parallel.
+    Only the file names and a yes/no per file return to the driver.
+    """
+    import pyarrow as pa
     declared = schema_of(table)
+    expected = _signature(pa.schema([pa.field(f.name, arrow_type(f.dataType)) for f in declared.fields]))
     files: list[str] = []
     for p in paths:
         files.extend(spark.read.parquet(p).inputFiles())
-    accepted, refused = [], []
-    for f in sorted(set(files)):
-        (accepted if _same_schema(spark.read.parquet(f).schema, declared) else refused).append(f)
+    files = sorted(set(files))
+    if not files:
+        return [], []
+
+    def footers(batches):
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+        import pandas as pd
+        for pdf in batches:
+            ok = []
+            for uri in pdf["file"]:
+                fs, path = pafs.FileSystem.from_uri(uri)
+                ok.append(_signature(pq.read_schema(path, filesystem=fs)) == expected)
+            yield pd.DataFrame({"file": pdf["file"], "ok": ok})
+
+    slices = max(1, min(len(files), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    checked = (spark.createDataFrame([(f,) for f in files], "file string").repartition(slices)
+                    .mapInPandas(footers, "file string, ok boolean").collect())
+    accepted = sorted(r["file"] for r in checked if r["ok"])
+    refused = sorted(r["file"] for r in checked if not r["ok"])
     return accepted, refused
 
 
