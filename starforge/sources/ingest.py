@@ -41,21 +41,6 @@ def arrow_type(dtype: T.DataType):
     raise TypeError(f"no Arrow type for {dtype}")
 
 
-def _signature(schema) -> str:
-    """Column names and types of an Arrow schema, ignoring nullability and metadata."""
-    import pyarrow as pa
-
-    def norm_type(t):
-        if pa.types.is_large_string(t):
-            return pa.string()
-        if pa.types.is_list(t) or pa.types.is_large_list(t):
-            return pa.list_(norm_type(t.value_type))
-        if pa.types.is_struct(t):
-            return pa.struct([pa.field(t.field(i).name, norm_type(t.field(i).type)) for i in range(t.num_fields)])
-        return t
-    return "|".join(f"{f.name}:{norm_type(f.type)}" for f in schema)
-
-
 def check_files(spark: SparkSession, paths: Sequence[str], table: str) -> tuple[list[str], list[str]]:
     """Split input files into (accepted, refused) by comparing each file's Parquet schema
     with the declared schema of ``table``.
@@ -65,8 +50,25 @@ def check_files(spark: SparkSession, paths: Sequence[str], table: str) -> tuple[
     Only the file names and a yes/no per file return to the driver.
     """
     import pyarrow as pa
+
+    def signature(schema) -> str:
+        """Column names and types, ignoring nullability and metadata. Defined here so it
+        travels to the executors by value."""
+        import pyarrow as pa
+
+        def norm_type(t):
+            if pa.types.is_large_string(t):
+                return pa.string()
+            if pa.types.is_list(t) or pa.types.is_large_list(t):
+                return pa.list_(norm_type(t.value_type))
+            if pa.types.is_struct(t):
+                return pa.struct([pa.field(t.field(i).name, norm_type(t.field(i).type))
+                                  for i in range(t.num_fields)])
+            return t
+        return "|".join(f"{f.name}:{norm_type(f.type)}" for f in schema)
+
     declared = schema_of(table)
-    expected = _signature(pa.schema([pa.field(f.name, arrow_type(f.dataType)) for f in declared.fields]))
+    expected = signature(pa.schema([pa.field(f.name, arrow_type(f.dataType)) for f in declared.fields]))
     files: list[str] = []
     for p in paths:
         files.extend(spark.read.parquet(p).inputFiles())
@@ -75,14 +77,14 @@ def check_files(spark: SparkSession, paths: Sequence[str], table: str) -> tuple[
         return [], []
 
     def footers(batches):
+        import pandas as pd
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
-        import pandas as pd
         for pdf in batches:
             ok = []
             for uri in pdf["file"]:
                 fs, path = pafs.FileSystem.from_uri(uri)
-                ok.append(_signature(pq.read_schema(path, filesystem=fs)) == expected)
+                ok.append(signature(pq.read_schema(path, filesystem=fs)) == expected)
             yield pd.DataFrame({"file": pdf["file"], "ok": ok})
 
     slices = max(1, min(len(files), int(spark.conf.get("spark.sql.shuffle.partitions"))))
