@@ -290,3 +290,17 @@ def test_join_patterns(spark):
     text = spark.createDataFrame([("Gerente de Ventas",), ("SUPERVISOR",), ("Chofer",), ("a.b",)], "t string")
     assert [r[0] for r in text.select(matches_any("t", ["gerente", "supervisor", "."])).collect()] == \
         [True, True, False, True]
+
+
+def test_outputs_are_kept_apart_per_input_folder(spark, tmp_path):
+    from starforge.session import dataset_output
+    from starforge.sources.sinks import store
+    a = dataset_output(spark, "/data/one/sf1")
+    b = dataset_output(spark, "/data/two/sf1")
+    assert a != b and a.rsplit("/", 1)[-1].startswith("sf1-")
+    assert dataset_output(spark, "/data/one/sf1", str(tmp_path)) == str(tmp_path)
+    df = spark.createDataFrame([(1, Decimal("2.50"))], "k int, v decimal(18,2)")
+    stored = store(spark, df, "t", str(tmp_path))
+    assert stored.schema == df.schema and stored.collect() == df.collect()
+    again = store(spark, df, "t", str(tmp_path))
+    assert again.count() == 1
