@@ -32,7 +32,8 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.parquet.compression.codec", "zstd")
     )
     if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+        builder = (builder.config("spark.checkpoint.dir", checkpoint_dir)
+                          .config("spark.sql.warehouse.dir", checkpoint_dir.rstrip("/") + "/warehouse"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():

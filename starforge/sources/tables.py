@@ -121,13 +121,14 @@ class Tables:
     """Lazy accessors for the input tables under one folder.
 
     ``Tables(spark, root).invoice_lines`` scans the table when first asked for; the plan
-    stays lazy, so only the columns a job uses are read.
+    stays lazy, so only the columns a job uses are read. ``overrides`` replaces named
+    inputs with other DataFrames (for example a stored current-lines table).
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:

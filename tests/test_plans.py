@@ -96,3 +96,14 @@ def test_pool_with_a_hot_group(spark):
     assert all(r["pick"].startswith("m") for r in picks if r["g"] == "hot")
     assert {r["pick"] for r in picks if r["g"] == "cold"} == {"x1", "x2"}
     assert len({r["pick"] for r in picks if r["g"] == "hot"}) > 500
+
+
+def test_bucketed_current_lines_need_no_shuffle(spark, small_dir, tmp_path):
+    from starforge.plans.mart import publish_current_lines, tables_with_current_lines
+    stored = publish_current_lines(spark, small_dir, "current_lines_test", buckets=4, out=str(tmp_path))
+    plan = plan_of(current_lines(stored).select("line_id", "quantity"))
+    assert "Exchange" not in plan
+    t = tables_with_current_lines(spark, small_dir, "current_lines_test")
+    fast = reports.weekday_profile(t.invoice_lines).collect()
+    plain = reports.weekday_profile(Tables(spark, small_dir).invoice_lines).collect()
+    assert sorted(fast) == sorted(plain)
