@@ -339,14 +339,14 @@ SELECT * FROM l WHERE issue IS NOT NULL"""
 
 # ---------------------------------------------------------------- scorecards
 
-def _waterfall_with_channel(t: Tables) -> DataFrame:
+def waterfall_with_channel(t: Tables) -> DataFrame:
     wf = margin_waterfall(t.invoice_lines, t.products, t.tax_rules)
     ch = channel_of(t.customers, t.rule_values).withColumnRenamed("customer_id", "_cid")
     j = wf.join(ch, wf["customer_id"] == ch["_cid"], "left").drop("_cid")
     return j.withColumn("channel", F.coalesce("channel", F.lit("UNMATCHED")))
 
 
-def _with_region(df: DataFrame, provinces: DataFrame, upper: bool = True) -> DataFrame:
+def with_region(df: DataFrame, provinces: DataFrame, upper: bool = True) -> DataFrame:
     reg = region_of(provinces, upper)
     j = df.join(reg, df["province_id"] == reg["_pid"], "left").drop("_pid")
     return j.withColumn("region", F.coalesce("region", F.lit("UNKNOWN")))
@@ -364,7 +364,7 @@ def monthly_kpis(wf: DataFrame) -> DataFrame:
 
 
 def run_monthly_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_kpis(_waterfall_with_channel(Tables(spark, root)))
+    return monthly_kpis(waterfall_with_channel(Tables(spark, root)))
 
 
 WATERFALL_CHANNEL_CTE = f"""{WATERFALL_CTE},
@@ -400,7 +400,7 @@ def rollup_region_channel(wf: DataFrame) -> DataFrame:
 
 def run_sales_rollup_region_channel(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return rollup_region_channel(_with_region(_waterfall_with_channel(t), t.provinces))
+    return rollup_region_channel(with_region(waterfall_with_channel(t), t.provinces))
 
 
 SALES_ROLLUP_SQL = f"""
@@ -468,7 +468,7 @@ def volume_margin_trap(wf: DataFrame, base: int = BASE_YEAR, current: int = CURR
 def run_volume_margin_trap(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     wf = margin_waterfall(t.invoice_lines, t.products, t.tax_rules)
-    return volume_margin_trap(_with_region(wf, t.provinces))
+    return volume_margin_trap(with_region(wf, t.provinces))
 
 
 VOLUME_MARGIN_TRAP_SQL = f"""
@@ -751,7 +751,7 @@ def mix_variance(wf: DataFrame, base: int = BASE_YEAR, current: int = CURRENT_YE
 def run_sales_mix_variance(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     wf = margin_waterfall(t.invoice_lines, t.products, t.tax_rules)
-    return mix_variance(_with_region(wf, t.provinces, upper=False))
+    return mix_variance(with_region(wf, t.provinces, upper=False))
 
 
 SALES_MIX_VARIANCE_SQL = f"""

@@ -28,7 +28,7 @@ def plan_of(df) -> str:
 
 REPORTS = [
     lambda t: sales.fiscal_year_sales(sales.price_lines(t.invoice_lines, t.products)),
-    lambda t: reports.monthly_kpis(reports._waterfall_with_channel(t)),
+    lambda t: reports.monthly_kpis(reports.waterfall_with_channel(t)),
     lambda t: reports.weekday_profile(t.invoice_lines),
     lambda t: customers.order_gaps(t.invoice_lines),
     lambda t: stock.stock_cover(t.stock_moves),
