@@ -865,16 +865,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _dims(t: Tables) -> dict[str, DataFrame]:
+def parent_dimensions(t: Tables) -> dict[str, DataFrame]:
     """Parent dimensions built once from the inputs, for jobs that need several of them."""
-    if "_dims" in t.__dict__:
-        return t.__dict__["_dims"]
+    if "parent_dimensions" in t.__dict__:
+        return t.__dict__["parent_dimensions"]
     deps = materialize(build_departments(t.org_units))
     pos = materialize(build_positions(t.org_units, deps))
     dcs = materialize(build_dcs(t.depots, t.provinces))
     emp = materialize(build_employees(t.staff, deps, pos, dcs, t.provinces))
-    t.__dict__["_dims"] = {"departments": deps, "positions": pos, "dcs": dcs, "employees": emp}
-    return t.__dict__["_dims"]
+    t.__dict__["parent_dimensions"] = {"departments": deps, "positions": pos, "dcs": dcs, "employees": emp}
+    return t.__dict__["parent_dimensions"]
 
 
 def run_build_calendar(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -938,11 +938,11 @@ def run_build_customers(spark: SparkSession, root: str, out: str | None = None)
 
 def run_build_employees(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return store(spark, _dims(t)["employees"], "employees", dataset_output(spark, root, out))
+    return store(spark, parent_dimensions(t)["employees"], "employees", dataset_output(spark, root, out))
 
 
 def sellers_of(t: Tables) -> DataFrame:
-    d = _dims(t)
+    d = parent_dimensions(t)
     return materialize(build_sellers(d["employees"], d["positions"], t.rule_values))
 
 
@@ -951,7 +951,7 @@ def run_build_sellers(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def vehicles_of(t: Tables) -> DataFrame:
-    return materialize(build_vehicles(t.fleet, _dims(t)["dcs"], t.rule_values))
+    return materialize(build_vehicles(t.fleet, parent_dimensions(t)["dcs"], t.rule_values))
 
 
 def run_build_vehicles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -960,12 +960,12 @@ def run_build_vehicles(spark: SparkSession, root: str, out: str | None = None) -
 
 def run_route_quota(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return route_quota(_dims(t)["dcs"], t.depots, vehicles_of(t), sellers_of(t))
+    return route_quota(parent_dimensions(t)["dcs"], t.depots, vehicles_of(t), sellers_of(t))
 
 
 def run_build_routes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    dcs = _dims(t)["dcs"]
+    dcs = parent_dimensions(t)["dcs"]
     vehicles, sellers = vehicles_of(t), sellers_of(t)
     quota = materialize(route_quota(dcs, t.depots, vehicles, sellers))
     return store(spark, build_routes(quota, dcs, t.provinces, vehicles, sellers), "routes", dataset_output(spark, root, out))

@@ -11,7 +11,7 @@ from starforge.functions.text import band
 from starforge.operators.dedup import current_lines
 from starforge.plans.common import revenue
 from starforge.plans.common import CURRENT_LINES_CTE
-from starforge.plans.dimensions import EMPLOYEES_CTE, SELLERS_CTE, VEHICLES_CTE, _dims, sellers_of, vehicles_of
+from starforge.plans.dimensions import EMPLOYEES_CTE, SELLERS_CTE, VEHICLES_CTE, parent_dimensions, sellers_of, vehicles_of
 from starforge.sources.tables import Tables
 
 MONEY = "decimal(18,2)"
@@ -42,7 +42,7 @@ def tenure_bands(employees: DataFrame) -> DataFrame:
 
 
 def run_staff_tenure_bands(spark: SparkSession, root: str) -> DataFrame:
-    return tenure_bands(_dims(Tables(spark, root))["employees"])
+    return tenure_bands(parent_dimensions(Tables(spark, root))["employees"])
 
 
 def seller_performance(lines: DataFrame, sellers: DataFrame) -> DataFrame:

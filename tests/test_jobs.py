@@ -27,7 +27,7 @@ def pdf(df) -> pd.DataFrame:
 @pytest.fixture(scope="module")
 def dims(spark, odd_dir):
     t = Tables(spark, odd_dir)
-    d = dimensions._dims(t)
+    d = dimensions.parent_dimensions(t)
     return t, d, dimensions.sellers_of(t), dimensions.vehicles_of(t)
 
 
