@@ -6,7 +6,8 @@ from starforge.operators.dedup import current_lines, first_per_key, latest_per_k
 from starforge.operators.joins import count_where, enrich, flatten, keep_matching, members, split_by_parent
 from starforge.operators.pool import assign_from_pool, expand, sample_n
 from starforge.operators.quality import check_unique, column_profile, orphan_count
-from starforge.operators.ranking import (count_strictly_before, quantile_score, running_total,
+from starforge.operators.ranking import (count_strictly_before, count_strictly_worse, quantile_score,
+                                         running_total,
                                          running_totals,
                                          sequence_numbers)
 from starforge.operators.weights import (assign_weighted, check_weights, cumulative_bounds,
@@ -15,7 +16,7 @@ from starforge.operators.weights import (assign_weighted, check_weights, cumulat
 __all__ = [
     "assign_from_pool", "assign_weighted", "count_where", "enrich", "flatten", "keep_matching",
     "members", "split_by_parent", "cast_columns", "check_unique", "check_weights",
-    "column_profile", "conform", "count_strictly_before", "cumulative_bounds", "current_lines",
+    "column_profile", "conform", "count_strictly_before", "count_strictly_worse", "cumulative_bounds", "current_lines",
     "date_spine", "expand", "fill_defaults", "first_per_key", "holiday_impact", "latest_per_key",
     "normalize_weights", "orphan_count", "quantile_score", "running_total", "running_totals", "sample_n",
     "sequence_numbers", "type_default",

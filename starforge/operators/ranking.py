@@ -93,6 +93,37 @@ def count_strictly_before(df: DataFrame, value: str, worse_first: bool, out: str
     return df.join(ranked, value, "left")
 
 
+def count_strictly_worse(df: DataFrame, metrics: dict[str, tuple[str, bool]], total: str) -> DataFrame:
+    """For several metrics at once, how many rows have a strictly worse value.
+
+    ``metrics`` maps an output column to ``(value column, worse_first)``: with
+    ``worse_first`` larger values are worse, otherwise smaller ones are. Each metric's
+    equal values collapse to one row with their count; the value counts of all metrics
+    are stacked and ranked in one range-partitioned running total, and each metric's
+    count restarts from its own first row. ``total`` receives the number of rows.
+    """
+    stacked = None
+    for i, (out, (col, worse_first)) in enumerate(metrics.items()):
+        counts = df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
+        key = (-F.col("_v") if worse_first else F.col("_v")).cast("decimal(38,6)")
+        part = counts.select(F.lit(i).alias("_metric"), key.alias("_key"),
+                             F.col("_v").cast("string").alias("_join"), "_cnt")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    ranked = running_totals(stacked, [F.col("_metric").asc(), F.col("_key").asc_nulls_first()],
+                            {"_upto": F.col("_cnt")})
+    starts = ranked.groupBy("_metric").agg(F.min(F.col("_upto") - F.col("_cnt")).alias("_base"),
+                                           F.sum("_cnt").alias("_n"))
+    ranked = ranked.join(starts, "_metric").select(
+        "_metric", "_join", (F.col("_upto") - F.col("_cnt") - F.col("_base")).alias("_worse"), "_n")
+    out_df = df
+    for i, (out, (col, _)) in enumerate(metrics.items()):
+        r = ranked.filter(F.col("_metric") == i).select(
+            F.col("_join").alias(f"_j{i}"), F.col("_worse").alias(out), F.col("_n").alias(f"_n{i}"))
+        out_df = out_df.join(r, F.col(col).cast("string").eqNullSafe(r[f"_j{i}"]), "left").drop(f"_j{i}")
+    out_df = out_df.withColumn(total, F.col("_n0"))
+    return out_df.drop(*[f"_n{i}" for i in range(len(metrics))])
+
+
 def quantile_score(worse_count: Column, n: Column, buckets: int = 5) -> Column:
     """Score 1..buckets from a rank: 1 + floor(buckets * (rank - 1) / n), rank = worse + 1."""
     return (F.lit(1) + F.floor(F.lit(buckets) * worse_count / n)).cast("int")

@@ -304,3 +304,16 @@ def test_outputs_are_kept_apart_per_input_folder(spark, tmp_path):
     assert stored.schema == df.schema and stored.collect() == df.collect()
     again = store(spark, df, "t", str(tmp_path))
     assert again.count() == 1
+
+
+def test_count_strictly_worse_for_several_metrics(spark):
+    from starforge.operators.ranking import count_strictly_worse
+    rng = random.Random(11)
+    rows = [(f"c{i:03d}", rng.randint(0, 9), rng.randint(1, 4), Decimal(rng.randint(0, 5)) / 2) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, r int, f long, m decimal(18,2)")
+    got = {x["k"]: (x["rw"], x["fw"], x["mw"], x["n"]) for x in count_strictly_worse(
+        df, {"rw": ("r", True), "fw": ("f", False), "mw": ("m", False)}, "n").collect()}
+    for k, r, f, m in rows:
+        expect = (sum(1 for x in rows if x[1] > r), sum(1 for x in rows if x[2] < f),
+                  sum(1 for x in rows if x[3] < m), len(rows))
+        assert got[k] == expect
