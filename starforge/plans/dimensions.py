@@ -878,25 +878,32 @@ def parent_dimensions(t: Tables) -> dict[str, DataFrame]:
 
 
 def run_build_calendar(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Daily calendar with date parts, fiscal periods, day flags, holidays and factors."""
     return store(spark, build_calendar(spark, Tables(spark, root).holidays), "calendar", dataset_output(spark, root, out))
 
 
 def run_build_geography(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Provinces keyed in id order, with weight share, density and a socio-economic tier
+    allocated from the region's tier mix (the fallback region's mix when it has none)."""
     t = Tables(spark, root)
     return store(spark, build_geography(t.provinces, t.rule_values), "geography", dataset_output(spark, root, out))
 
 
 def run_build_warehouses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the plant rows of the depots and one warehouse per plant, keyed and placed at the
+    plant."""
     t = Tables(spark, root)
     store(spark, plants(t.depots), "plants", dataset_output(spark, root, out))
     return store(spark, build_warehouses(t.depots), "warehouses", dataset_output(spark, root, out))
 
 
 def run_build_departments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Departments keyed in code order, typed and levelled by keyword rules."""
     return store(spark, build_departments(Tables(spark, root).org_units), "departments", dataset_output(spark, root, out))
 
 
 def run_build_positions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One position per role of a known department, keyed in (department, role) order."""
     t = Tables(spark, root)
     return store(spark, build_positions(t.org_units, build_departments(t.org_units)), "positions", dataset_output(spark, root, out))
 
@@ -919,24 +926,33 @@ def run_build_products(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def run_build_channels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Channels keyed in name order with normalised market share, target segments and the
+    low-ticket flag."""
     return store(spark, build_channels(Tables(spark, root).rule_values), "channels", dataset_output(spark, root, out))
 
 
 def run_build_promotions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The no-promotion member, then one row per promotion with factor, usage probability and a
+    description."""
     return store(spark, build_promotions(Tables(spark, root).rule_values), "promotions", dataset_output(spark, root, out))
 
 
 def run_build_clusters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cluster ids, names and priorities from the cluster rule rows; a repeated id fails."""
     return store(spark, build_clusters(Tables(spark, root).rule_values), "clusters", dataset_output(spark, root, out))
 
 
 def run_build_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Current customer versions keyed by id, with province, channel, segment and cluster
+    allocated repeatably where missing."""
     t = Tables(spark, root)
     dim = build_customers(t.customers, t.provinces, t.rule_values, build_clusters(t.rule_values))
     return store(spark, dim, "customers", dataset_output(spark, root, out))
 
 
 def run_build_employees(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the employee dimension: the roster deduplicated and linked to department, position
+    and a distribution centre."""
     t = Tables(spark, root)
     return store(spark, parent_dimensions(t)["employees"], "employees", dataset_output(spark, root, out))
 
@@ -947,6 +963,8 @@ def sellers_of(t: Tables) -> DataFrame:
 
 
 def run_build_sellers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the seller dimension: active commercial staff with their sales profile and a
+    manager from their own centre."""
     return store(spark, sellers_of(Tables(spark, root)), "sellers", dataset_output(spark, root, out))
 
 
@@ -955,15 +973,22 @@ def vehicles_of(t: Tables) -> DataFrame:
 
 
 def run_build_vehicles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the vehicle dimension: the fleet with missing models allocated by centre class,
+    specifications, age and expected mileage."""
     return store(spark, vehicles_of(Tables(spark, root)), "vehicles", dataset_output(spark, root, out))
 
 
 def run_route_quota(spark: SparkSession, root: str) -> DataFrame:
+    """Routes to plan per centre: max(10, min(2 x working vehicles, cap)), cap from the raw
+    pallet capacity (pallets / 50, at least 10; 10000 when unknown); uncovered centres (no
+    working vehicle or no active seller) get none."""
     t = Tables(spark, root)
     return route_quota(parent_dimensions(t)["dcs"], t.depots, vehicles_of(t), sellers_of(t))
 
 
 def run_build_routes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the route dimension: route slots per covered centre with vehicle, seller,
+    destination province, distance, speed class, hours, frequency and toll."""
     t = Tables(spark, root)
     dcs = parent_dimensions(t)["dcs"]
     vehicles, sellers = vehicles_of(t), sellers_of(t)

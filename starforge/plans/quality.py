@@ -99,6 +99,7 @@ def duplicate_keys(t: Tables, keys=NATURAL_KEYS) -> DataFrame:
 
 
 def run_duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per table: rows against distinct natural keys, and how many keys repeat."""
     return duplicate_keys(Tables(spark, root))
 
 
@@ -135,6 +136,7 @@ def weight_check(rule_values: DataFrame, provinces: DataFrame) -> DataFrame:
 
 
 def run_weight_sum_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per weight group: members, total, tolerance (0.05 provinces, else 0.02) and ok."""
     t = Tables(spark, root)
     return weight_check(t.rule_values, t.provinces).select("rule", "group_key", "members", "total",
                                                            "tolerance", "ok")
@@ -163,6 +165,8 @@ def normalized(rule_values: DataFrame, provinces: DataFrame) -> DataFrame:
 
 
 def run_normalized_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Every weight table normalised to shares within its group, rounded to 6 places; a group
+    summing to zero fails the job."""
     t = Tables(spark, root)
     return normalized(t.rule_values, t.provinces).select("rule", "group_key", "member", "weight",
                                                          "share")
@@ -195,6 +199,7 @@ def excise_audit(products: DataFrame, tax_rules: DataFrame) -> DataFrame:
 
 
 def run_excise_rule_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: matching excise rules, distinct rates among them, and a status."""
     t = Tables(spark, root)
     return excise_audit(t.products, t.tax_rules)
 
@@ -225,6 +230,7 @@ def conform_customers(customers: DataFrame) -> DataFrame:
 
 
 def run_conform_customer_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Raw customer rows conformed to the customer-dimension schema, row for row."""
     return conform_customers(Tables(spark, root).customers)
 
 

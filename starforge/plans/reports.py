@@ -48,6 +48,7 @@ def return_rates(lines: DataFrame) -> DataFrame:
 
 
 def run_return_rate_by_sku(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold and returned per normalised SKU and year, and the return rate."""
     return return_rates(Tables(spark, root).invoice_lines)
 
 
@@ -76,6 +77,7 @@ def payment_mix(lines: DataFrame) -> DataFrame:
 
 
 def run_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices per year, payment type and method, and their share of the year's invoices."""
     return payment_mix(Tables(spark, root).invoice_lines)
 
 
@@ -113,12 +115,16 @@ def revenue_by(lines: DataFrame, key: str) -> DataFrame:
 
 
 def run_pareto_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers ranked by revenue with their running share of it, flagging the core ones that
+    make up the first 80%."""
     ranked = pareto(revenue_by(Tables(spark, root).invoice_lines, "customer_id"), "customer_id",
                     "revenue")
     return ranked.select("customer_id", "rank", "revenue", "cum_share", "is_core")
 
 
 def run_pareto_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery routes ranked by revenue with their running share, the core routes carrying the
+    first 80%, and rank / number of routes."""
     by_route = revenue_by(Tables(spark, root).invoice_lines, "route_code")
     ranked = pareto(by_route, "route_code", "revenue")
     return ranked.select("route_code", "rank", "revenue", "cum_share", "is_core",
@@ -174,6 +180,8 @@ def abc_classes(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def run_product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    """ABC classes of SKUs per year by cumulative revenue share (ranked by revenue, ties by
+    SKU): a SKU is A while the share of the SKUs before it is under 80%, B under 95%, else C."""
     t = Tables(spark, root)
     return abc_classes(t.invoice_lines, t.products)
 
@@ -211,6 +219,9 @@ def route_weekday_load(lines: DataFrame) -> DataFrame:
 
 
 def run_route_weekday_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery route and ISO weekday: lines, invoices, distinct customers, units and
+    revenue of current lines, and the weekday's share of the route's lines, for planning
+    visit days. Lines without a route are left out."""
     return route_weekday_load(Tables(spark, root).invoice_lines)
 
 
@@ -247,6 +258,8 @@ def plan_totals(lines: DataFrame, lines_per_invoice: int = 3, net_ratio: str = "
 
 
 def run_annual_plan_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and overall (null year): units, lines, distinct invoices, revenue, and the
+    planning estimates invoices = lines / 3 and net = 0.95 x revenue (half up)."""
     return plan_totals(Tables(spark, root).invoice_lines)
 
 
@@ -289,6 +302,7 @@ def late_arrivals(lines: DataFrame) -> DataFrame:
 
 
 def run_late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals (distinct rows) per sales month by delay band, with the worst delay in hours."""
     return late_arrivals(Tables(spark, root).invoice_lines)
 
 
@@ -322,6 +336,7 @@ def service_issues(lines: DataFrame, groups=ISSUE_GROUPS) -> DataFrame:
 
 
 def run_service_issue_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines whose note reports a service issue, labelled by the first matching group."""
     return service_issues(Tables(spark, root).invoice_lines)
 
 
@@ -364,6 +379,7 @@ def monthly_kpis(wf: DataFrame) -> DataFrame:
 
 
 def run_monthly_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, invoices, units, gross, net, margin and margin % per month, channel, province."""
     return monthly_kpis(waterfall_with_channel(Tables(spark, root)))
 
 
@@ -399,6 +415,8 @@ def rollup_region_channel(wf: DataFrame) -> DataFrame:
 
 
 def run_sales_rollup_region_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Net and units by (year, region, channel) with subtotals per (year, region), per year and
+    a grand total; ``level`` is the number of grouped columns."""
     t = Tables(spark, root)
     return rollup_region_channel(with_region(waterfall_with_channel(t), t.provinces))
 
@@ -427,6 +445,7 @@ def yoy_growth(lines: DataFrame) -> DataFrame:
 
 
 def run_yoy_growth_by_province(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per province and year, the previous year's revenue and the growth rate."""
     return yoy_growth(Tables(spark, root).invoice_lines)
 
 
@@ -466,6 +485,7 @@ def volume_margin_trap(wf: DataFrame, base: int = BASE_YEAR, current: int = CURR
 
 
 def run_volume_margin_trap(spark: SparkSession, root: str) -> DataFrame:
+    """Regions whose units grew while margin fell from ``base`` to ``current``."""
     t = Tables(spark, root)
     wf = margin_waterfall(t.invoice_lines, t.products, t.tax_rules)
     return volume_margin_trap(with_region(wf, t.provinces))
@@ -515,6 +535,8 @@ def promotion_uplift(lines: DataFrame, none_code: str = "PROM-000") -> DataFrame
 
 
 def run_promotion_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Per promotion: lines on SKUs that also sell without promotion, and the uplift of units
+    per line against those SKUs' unpromoted mean."""
     return promotion_uplift(Tables(spark, root).invoice_lines)
 
 
@@ -562,6 +584,8 @@ def holiday_lift(lines: DataFrame, holidays: DataFrame, start: str = CALENDAR_ST
 
 
 def run_holiday_sales_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily revenue on holidays, days next to holidays and ordinary days, per year, and
+    the lift over ordinary days. Days without lines count with revenue 0."""
     t = Tables(spark, root)
     return holiday_lift(t.invoice_lines, t.holidays)
 
@@ -595,6 +619,7 @@ def seasonality_index(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def run_seasonality_index_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Units per category and calendar month over all years, as an index on the monthly mean."""
     t = Tables(spark, root)
     return seasonality_index(t.invoice_lines, t.products)
 
@@ -623,6 +648,7 @@ def weekday_profile(lines: DataFrame) -> DataFrame:
 
 
 def run_weekday_sales_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, revenue and revenue share per year and ISO weekday."""
     return weekday_profile(Tables(spark, root).invoice_lines)
 
 
@@ -651,6 +677,7 @@ def sales_per_capita(lines: DataFrame, provinces: DataFrame) -> DataFrame:
 
 
 def run_province_sales_per_capita(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per inhabitant and per km2 for each province and year."""
     t = Tables(spark, root)
     return sales_per_capita(t.invoice_lines, t.provinces)
 
@@ -694,6 +721,8 @@ def projection(lines: DataFrame, products: DataFrame, base_year: int = CURRENT_Y
 
 
 def run_sales_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Next year's monthly units and value per SKU and province under growth scenarios: the base
+    year's monthly mean x month factor x (1 + growth)."""
     t = Tables(spark, root)
     return projection(t.invoice_lines, t.products)
 
@@ -749,6 +778,7 @@ def mix_variance(wf: DataFrame, base: int = BASE_YEAR, current: int = CURRENT_YE
 
 
 def run_sales_mix_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Split each region's margin change between two years into volume, mix and rate effects."""
     t = Tables(spark, root)
     wf = margin_waterfall(t.invoice_lines, t.products, t.tax_rules)
     return mix_variance(with_region(wf, t.provinces, upper=False))

@@ -80,6 +80,7 @@ def fiscal_year_sales(priced: DataFrame, start_month: int = 7) -> DataFrame:
 
 
 def run_fiscal_year_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, units, gross, VAT and net per fiscal year (starting ``start_month``) and category."""
     t = Tables(spark, root)
     return fiscal_year_sales(price_lines(t.invoice_lines, t.products))
 
@@ -255,6 +256,7 @@ def average_ticket(invoices_df: DataFrame) -> DataFrame:
 
 
 def run_customer_avg_ticket(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's mean invoice payable to date, at every date it was invoiced."""
     return average_ticket(invoices(Tables(spark, root)))
 
 
@@ -283,6 +285,7 @@ def ticket_size_bands(invoices_df: DataFrame) -> DataFrame:
 
 
 def run_ticket_size_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices and payable per year and ticket-size band (first matching upper bound)."""
     return ticket_size_bands(invoices(Tables(spark, root)))
 
 
@@ -325,6 +328,7 @@ def receivables_aging(waterfall: DataFrame, as_of: str = "2025-12-31") -> DataFr
 
 
 def run_receivables_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Open receivables at ``as_of`` by province and days past due."""
     t = Tables(spark, root)
     return receivables_aging(margin_waterfall(t.invoice_lines, t.products, t.tax_rules))
 
@@ -359,6 +363,7 @@ def price_deviation(lines: DataFrame, products: DataFrame, tolerance: float = 0.
 
 
 def run_price_deviation_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines whose unit price is more than ``tolerance`` away from the list price."""
     t = Tables(spark, root)
     return price_deviation(t.invoice_lines, t.products)
 
@@ -383,6 +388,7 @@ def delivery_distance(lines: DataFrame, depots: DataFrame) -> DataFrame:
 
 
 def run_delivery_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Ellipsoidal km from the dispatching centre to each current line's delivery point."""
     t = Tables(spark, root)
     return delivery_distance(t.invoice_lines, t.depots)
 

@@ -88,6 +88,8 @@ def stock_cover(moves: DataFrame, as_of: str = AS_OF, window_days: int = 90) ->
 
 
 def run_stock_cover_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days of cover at ``as_of``: stock on hand against the average daily outflow of the last
+    ``window_days`` days (both ends included)."""
     return stock_cover(Tables(spark, root).stock_moves)
 
 
@@ -130,6 +132,8 @@ def stockout_days(moves: DataFrame, year: int = 2025, cut: float = 0.8) -> DataF
 
 
 def run_stockout_days_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-stock product-days per location in ``year`` and the locations making up the first
+    ``cut`` of them."""
     return stockout_days(Tables(spark, root).stock_moves)
 
 
@@ -165,6 +169,7 @@ def reconcile_sales(moves: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def run_stock_sales_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Sale movements per referenced line against the current line's quantity."""
     t = Tables(spark, root)
     return reconcile_sales(t.stock_moves, t.invoice_lines)
 

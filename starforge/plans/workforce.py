@@ -28,6 +28,7 @@ def team_members(sellers: DataFrame) -> DataFrame:
 
 
 def run_seller_team_members(spark: SparkSession, root: str) -> DataFrame:
+    """Each manager's team: the sorted distinct seller ids reporting to them."""
     return team_members(sellers_of(Tables(spark, root)))
 
 
@@ -42,6 +43,7 @@ def tenure_bands(employees: DataFrame) -> DataFrame:
 
 
 def run_staff_tenure_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount, active headcount and mean salary per department and tenure band."""
     return tenure_bands(parent_dimensions(Tables(spark, root))["employees"])
 
 
@@ -60,6 +62,7 @@ def seller_performance(lines: DataFrame, sellers: DataFrame) -> DataFrame:
 
 
 def run_seller_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per seller against the profile target, attainment and commission."""
     t = Tables(spark, root)
     return seller_performance(t.invoice_lines, sellers_of(t))
 
@@ -76,6 +79,7 @@ def book_value(vehicles: DataFrame) -> DataFrame:
 
 
 def run_fleet_book_value(spark: SparkSession, root: str) -> DataFrame:
+    """Straight-line depreciation and net book value per vehicle."""
     return book_value(vehicles_of(Tables(spark, root)))
 
 
@@ -129,6 +133,8 @@ def goal_attainment(lines: DataFrame, sellers: DataFrame, as_of: str = "2025-12-
 
 
 def run_goal_attainment_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each seller meets the monthly target, from month-to-date revenue and the mean
+    and spread of their daily revenue over the previous ``history_days`` days."""
     t = Tables(spark, root)
     return goal_attainment(t.invoice_lines, sellers_of(t))
 

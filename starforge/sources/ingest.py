@@ -147,6 +147,10 @@ def ingest_invoice_lines(spark: SparkSession, paths: Sequence[str], products: Da
 
 
 def run_ingest_invoice_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingest sales-line files into ``out``: accepted rows under ``invoice_lines`` partitioned
+    by sale year and month, rejected rows with their reason under
+    ``invoice_lines_quarantine``, refused files listed under ``invoice_lines_refused``.
+    Returns the stored accepted rows."""
     from starforge.sources.tables import read_table, table_path
     target = dataset_output(spark, root, out).rstrip("/") + "/ingest"
     return ingest_invoice_lines(spark, [table_path(root, "invoice_lines")], read_table(spark, root, "products"),
@@ -186,6 +190,8 @@ def ingest_stock_moves(spark: SparkSession, paths: Sequence[str], products: Data
 
 
 def run_ingest_stock_moves(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingest the movement ledger into ``out`` (accepted by year and month of movement,
+    quarantine with reasons). Returns the stored accepted rows."""
     from starforge.sources.tables import read_table, table_path
     target = dataset_output(spark, root, out).rstrip("/") + "/ingest"
     return ingest_stock_moves(spark, [table_path(root, "stock_moves")], read_table(spark, root, "products"), target)
