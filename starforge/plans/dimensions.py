@@ -20,7 +20,7 @@ from starforge.functions.keys import key_format, u
 from starforge.functions.text import capitalize_first, classify, contains_any, fold, norm, recode
 from starforge.operators.calendar import date_spine
 from starforge.operators.dedup import first_per_key, latest_per_key
-from starforge.operators.pool import assign_from_pool, expand
+from starforge.operators.pool import assign_from_pool, assign_from_pools, expand
 from starforge.operators.ranking import sequence_numbers
 from starforge.operators.weights import assign_weighted, cumulative_bounds, normalize_weights
 from starforge.plans.common import (AS_OF, CALENDAR_END, CALENDAR_START, MONTH_FACTORS,
@@ -724,16 +724,17 @@ def build_routes(quota: DataFrame, dcs: DataFrame, provinces: DataFrame, vehicle
     r = sequence_numbers(r, [F.col("dc_id").asc(), F.col("slot").asc()], "_seq")
     r = r.withColumn("route_id", key_format("RUT-", "_seq", 5))
     working = vehicles.filter(F.col("status") == "Operativo").select("dc_id", "vehicle_id")
-    r = assign_from_pool(r, working, [F.col("dc_id")], ["dc_id"], "vehicle_id", u("route_id", "veh"),
-                         "vehicle_id")
-    r = assign_from_pool(r, sellers.select("dc_id", "seller_id"), [F.col("dc_id")], ["dc_id"], "seller_id",
-                         u("route_id", "sel"), "seller_id")
     regions = provinces.select(fold("region").alias("_pr")).distinct().withColumn("_has", F.lit(True))
     r = r.join(regions, fold(r["region"]) == regions["_pr"], "left")
-    r = r.withColumn("_grp", F.when(F.col("_has"), fold("region")).otherwise(F.lit("*")))
-    pool = provinces.select(fold("region").alias("_grp"), "province_id").unionByName(
+    r = r.withColumn("_dest", F.when(F.col("_has"), fold("region")).otherwise(F.lit("*")))
+    destinations = provinces.select(fold("region").alias("_grp"), "province_id").unionByName(
         provinces.select(F.lit("*").alias("_grp"), "province_id"))
-    r = assign_from_pool(r, pool, [F.col("_grp")], ["_grp"], "province_id", u("route_id", "prov"), "province_id")
+    # The three picks share one numbering pass over their stacked pools.
+    r = assign_from_pools(r, [
+        (working, F.col("dc_id"), "dc_id", "vehicle_id", u("route_id", "veh"), "vehicle_id"),
+        (sellers.select("dc_id", "seller_id"), F.col("dc_id"), "dc_id", "seller_id", u("route_id", "sel"),
+         "seller_id"),
+        (destinations, F.col("_dest"), "_grp", "province_id", u("route_id", "prov"), "province_id")])
     p = provinces.select(F.col("province_id").alias("_p"), F.col("province_name").alias("_pname"),
                          F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
     r = r.join(p, r["province_id"] == p["_p"], "left")
