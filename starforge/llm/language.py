@@ -167,15 +167,16 @@ def predict(model: LanguageModel | None, texts: list[bytes]) -> tuple[list[str],
     return names, np.where(lettered, chance[np.arange(len(texts)), best], 0.0)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """All columns of ``docs`` but the text, plus ``lang_pred``, ``lang_score`` and ``lang_accepted``.
+def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text",
+                       keep_text: bool = False) -> DataFrame:
+    """All columns of ``docs``, the text only with ``keep_text``, plus ``lang_pred``, ``lang_score`` and ``lang_accepted``.
 
     Whole texts are scored. A null text or one without letters gives ``und`` and 0; such texts
     and those less certain than the model's limit have ``lang_accepted`` false. Input columns
     with the names of these results are replaced.
     """
     results = ["lang_pred", "lang_score", "lang_accepted"]
-    keep = [c for c in docs.columns if c != text_col and c not in results]
+    keep = [c for c in docs.columns if c not in results and (keep_text or c != text_col)]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,4 +191,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
 
     schema = docs.select(*keep, F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score"),
                          F.lit(True).alias("lang_accepted")).schema
-    return docs.select(*keep, text_col).mapInArrow(score, schema)
+    return docs.select(*dict.fromkeys([*keep, text_col])).mapInArrow(score, schema)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -97,8 +98,11 @@ _tokenizers: dict[int, WordTokenizer] = {}
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
-    """Tokenise whole texts and cut them into pieces of at most ``capacity`` ids.
+                 text_col: str = "text", rest: int | None = None) -> DataFrame:
+    """Tokenise whole texts and cut them into pieces of ``capacity`` ids.
+
+    What is left of a text is cut into pieces of ``rest`` ids (a quarter of the capacity), as
+    smaller pieces fill windows better.
 
     ``tokenizer`` is the JSON definition of a lower-casing word tokenizer. Each text's ids are
     followed by ``end_id``; a null text has only that. Returns ``id_col``, ``start`` (the text's
@@ -106,6 +110,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     mark = hash(tokenizer)
+    rest = rest or max(1, capacity // 4)
+
+    def edges(size: int) -> list[int]:
+        full = size - size % capacity
+        return [*range(0, full, capacity), *range(full, size, rest), size]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if mark not in _tokenizers:
@@ -115,8 +124,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id
             for part in slices(batch, "text", 8 << 20):
                 found = [np.append(ids, np.uint32(end_id)).astype("<u4")
                          for ids in _tokenizers[mark].encode(as_bytes(part.column(1)))]
-                cuts = [(k, lo, ids[lo:lo + capacity], len(ids)) for k, ids in enumerate(found)
-                        for lo in range(0, len(ids), capacity)]
+                cuts = [(k, lo, ids[lo:hi], len(ids)) for k, ids in enumerate(found)
+                        for lo, hi in pairwise(edges(len(ids)))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array([k for k, *_ in cuts])), pa.array([lo for _, lo, *_ in cuts], pa.int64()),
                      pa.array([len(ids) for *_, ids, _ in cuts], pa.int64()), pa.array([n for *_, n in cuts], pa.int64()),

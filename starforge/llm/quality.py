@@ -126,14 +126,14 @@ def score(model: QualityModel | None, texts: list[bytes]) -> np.ndarray:
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "text",
-                  good: float = GOOD) -> DataFrame:
-    """All columns of ``docs`` but the text, plus ``quality_score`` and ``quality_good``.
+                  good: float = GOOD, keep_text: bool = False) -> DataFrame:
+    """All columns of ``docs``, the text only with ``keep_text``, plus ``quality_score`` and ``quality_good``.
 
     Whole texts are scored; a null text counts as empty and gets the score of a text without
     words. Input columns with the names of these results are replaced.
     """
     results = ["quality_score", "quality_good"]
-    keep = [c for c in docs.columns if c != text_col and c not in results]
+    keep = [c for c in docs.columns if c not in results and (keep_text or c != text_col)]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,4 +145,4 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "
                     names=keep + results)
 
     schema = docs.select(*keep, F.lit(0.0).alias("quality_score"), F.lit(True).alias("quality_good")).schema
-    return docs.select(*keep, text_col).mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys([*keep, text_col])).mapInArrow(run, schema)
