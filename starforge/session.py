@@ -42,14 +42,15 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (never a machine-local default)."""
+    """The shared folder named by ``spark.checkpoint.dir``, else one inside the warehouse folder,
+    which every executor can reach too (never a machine-local temporary folder)."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
-    raise ValueError("spark.checkpoint.dir is not set; name a folder every executor can reach")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
