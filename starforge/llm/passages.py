@@ -80,6 +80,14 @@ def _pieces(parts: list[int], bucket: int, data: list[bytes]) -> pa.Table:
                      pa.array(data, pa.binary())], names=["part", "bucket", "data"])
 
 
+def _possibly_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Positions of all ``values`` that are in ``wanted``, and of a few others: a quick first look."""
+    last = np.uint64((1 << 24) - 1)
+    marked = np.zeros(1 << 24, dtype=bool)
+    marked[wanted & last] = True
+    return np.flatnonzero(marked[values & last])
+
+
 def _first_of_each(key: np.ndarray, extra: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Positions of the distinct (key, extra) pairs, each with its smallest document."""
     order = np.lexsort((doc, extra, key))
@@ -161,7 +169,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         for part, data in zip(replies.column("part").to_pylist(), replies.column("data").to_pylist()):
             lo, hi = edges[part], edges[part + 1]
             often[lo:hi] = np.unpackbits(np.frombuffer(data, dtype=np.uint8), count=hi - lo)
-        maybe = np.flatnonzero(np.logical_and.reduce([often[np.searchsorted(sent, row)] for row in cells]))
+        maybe = np.arange(len(own.key))
+        for row in cells:
+            maybe = maybe[_possibly_in(row[maybe], sent[often])]
         first = maybe[_first_of_each(own.key[maybe], own.extra[maybe], own.doc[maybe])]
         part = (own.key[first] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         edges = np.searchsorted(part, np.arange(buckets + 1, dtype=np.uint64))
@@ -189,14 +199,19 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def remove(key: tuple, docs: pa.Table, replies: pa.Table) -> pa.Table:
         own = _Bucket(docs, window)
-        order = np.lexsort((own.doc, own.key))
-        new = np.ones(len(order), dtype=bool)
-        new[1:] = own.key[order][1:] != own.key[order][:-1]
-        least = own.doc[order][np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else own.doc
-        repeated = np.zeros(len(order), dtype=bool)
-        repeated[order] = own.doc[order] > least
-        elsewhere = np.frombuffer(b"".join(d or b"" for d in replies.column("data").to_pylist()), np.uint64)
-        repeated |= np.isin(own.key, elsewhere)
+        repeated = np.zeros(len(own.key), dtype=bool)
+        # Windows that an earlier document of this bucket has ...
+        in_order = np.sort(own.key)
+        some = _possibly_in(own.key, in_order[1:][in_order[1:] == in_order[:-1]])
+        if len(some):
+            some = some[np.lexsort((own.doc[some], own.key[some]))]
+            new = np.diff(own.key[some], prepend=~own.key[some[0]]) != 0
+            least = own.doc[some][np.flatnonzero(new)[np.cumsum(new) - 1]]
+            repeated[some[own.doc[some] > least]] = True
+        # ... and those that other buckets have.
+        elsewhere = np.frombuffer(b"".join(replies.column("data").to_pylist()), np.uint64)
+        some = _possibly_in(own.key, elsewhere)
+        repeated[some[np.isin(own.key[some], elsewhere)]] = True
         cover = np.zeros(len(own.words) + 1, dtype=np.int64)
         np.add.at(cover, own.at[repeated], 1)
         np.add.at(cover, own.at[repeated] + window, -1)
