@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding as recursive queries.
 
-Texts are split by the vocabulary's pattern, and each distinct piece is encoded once. A recursive
+Texts are split by the vocabulary's pattern, and each distinct stretch of text is encoded once. A recursive
 DuckDB query holds the pieces as rows of tokens by position. Each step joins neighbouring tokens
 with the merge table and contracts, in every piece, the leftmost pair of the lowest rank, until no
 pair is left that the table knows. Decoding joins ids with the vocabulary and concatenates their
@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.segments import KnownSegments, gather, space_starts
 from starforge.llm.wordhash import as_bytes, slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,7 +49,6 @@ FROM ids JOIN vocabulary USING (token) GROUP BY text ORDER BY text
 """
 
 STEPS = 40
-CACHED_PIECES = 600_000
 PIECES_AT_ONCE = 60_000
 
 
@@ -72,39 +72,45 @@ class BytePairCodec:
         # Bytes are held as the characters of the same numbers, so that they can be joined as text.
         self._table("vocabulary", token=np.fromiter(ranks.values(), np.int32),
                     bytes=[t.decode("latin-1") for t in ranks])
-        self.known: dict[str, bytes] = {}
+        self.segments = KnownSegments(self._learn)
 
     def _table(self, name: str, **columns) -> None:
         self.engine.register("given", pa.table(columns))
         self.engine.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.engine.unregister("given")
 
-    def _contract(self, pieces: list[str]) -> None:
-        """Encode new pieces and remember their ids as little-endian 32-bit numbers."""
+    def _contract(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in order, and how many each has."""
         data = [p.encode() for p in pieces]
         size = np.fromiter(map(len, data), np.int64, len(data))
         place = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
         cell = np.repeat(np.arange(len(data), dtype=np.int64), size) << 32 | place
         token = self.single[np.frombuffer(b"".join(data), dtype=np.uint8)]
+        found = []
         while len(cell):
             self.engine.register("tokens", pa.table({"cell": cell, "token": token}))
             state = self.engine.sql(CONTRACT_SQL.format(steps=STEPS)).to_arrow_table()
             cell, token, done = (state.column(c).to_numpy() for c in ("cell", "token", "done"))
-            piece, ids = cell[done] >> 32, token[done].astype("<u4").tobytes()
-            edges = np.flatnonzero(np.diff(piece, prepend=-1, append=-1))
-            for at, lo, hi in zip(piece[edges[:-1]].tolist(), edges[:-1].tolist(), edges[1:].tolist()):
-                self.known[pieces[at]] = ids[4 * lo:4 * hi]
+            found.append((cell[done], token[done]))
             cell, token = cell[~done], token[~done]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        cells, ids = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(cells, kind="stable")
+        return ids[order], np.bincount(cells >> 32, minlength=len(data))
+
+    def _learn(self, segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        split = [self.split(s.decode()) for s in segments]
+        number: dict[str, int] = {}
+        at = np.array([number.setdefault(p, len(number)) for pieces in split for p in pieces])
+        distinct = list(number)
+        parts = [self._contract(distinct[lo:lo + PIECES_AT_ONCE]) for lo in range(0, len(distinct), PIECES_AT_ONCE)]
+        ids, length = (np.concatenate(x) for x in zip(*parts))
+        first = np.cumsum(length) - length
+        pieces = np.fromiter(map(len, split), np.int64, len(split))
+        return gather(ids, first[at], length[at]), np.add.reduceat(length[at], np.cumsum(pieces) - pieces)
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [self.split(t) for t in texts]
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for lo in range(0, len(new), PIECES_AT_ONCE):
-            self._contract(new[lo:lo + PIECES_AT_ONCE])
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        return [ids.astype("<u4").tobytes() for ids in self.segments.encode(texts, space_starts)]
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
         """The bytes that each text's ids stand for."""
@@ -140,7 +146,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PA
         codec = _codecs[mark]
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
-                ids = codec.encode([t.decode() for t in as_bytes(part.column(1))])
+                ids = codec.encode(as_bytes(part.column(1)))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()),
                                                   pa.array(codec.decode(ids), pa.binary())],
                                                  names=["id", "ids", "decoded"])

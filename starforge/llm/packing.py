@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starforge.llm.common import stored
+from starforge.llm.segments import KnownSegments, word_starts
 from starforge.llm.wordhash import SPACES, as_bytes, slices
 
 WINDOWS_PER_GROUP = 256
-CACHED_WORDS = 1_000_000
 WORDS_PER_LINE = 50
 _PLAIN = bytes(32 if SPACES[b] else ord(chr(b).lower()) if b < 128 else b for b in range(256))
 
@@ -40,57 +40,22 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         (self.mark,) = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
-        self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, lines: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4") for e in found]
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if self.MARK.encode() not in w]
-        odd = [w for w in words if self.MARK.encode() in w]
-        groups = [plain[k:k + WORDS_PER_LINE] for k in range(0, len(plain), WORDS_PER_LINE)]
-        lines = [f" {self.MARK} ".join(w.decode() for w in g) for g in groups]
-        for group, ids in zip(groups, self._ids(lines)):
-            cuts = np.flatnonzero(ids == self.mark)
-            packed = ids.tobytes()
-            for word, lo, hi in zip(group, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]):
-                self.known[word] = packed[4 * lo:4 * hi]
-        for word, ids in zip(odd, self._ids([w.decode() for w in odd])):
-            self.known[word] = ids.tobytes()
+        self.words = KnownSegments(self._learn)
+
+    def _learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [w.decode() for w in words]
+        if any(self.MARK in t for t in texts):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([len(ids) for ids in found])
+        lines = [f" {self.MARK} ".join([*texts[k:k + WORDS_PER_LINE], ""]) for k in range(0, len(texts), WORDS_PER_LINE)]
+        ids = np.concatenate([np.array(e.ids, dtype=np.uint32)
+                              for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+        marks = np.flatnonzero(ids == self.mark)
+        return ids[ids != self.mark], np.diff(marks, prepend=-1) - 1
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
-        data = b" ".join(t.translate(_PLAIN) for t in texts) + b"  "
-        raw = np.frombuffer(data, dtype=np.uint8)
-        space = raw == 32
-        begin = np.zeros(len(raw), dtype=bool)
-        begin[1:] = space[:-1] & ~space[1:]
-        begin[0] = True
-        # A full stop or comma between a letter and white space is a token of its own.
-        letter = (raw >= 97) & (raw <= 122)
-        begin[1:-1] |= ((raw[1:-1] == 46) | (raw[1:-1] == 44)) & letter[:-2] & space[2:]
-        size = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-        edges = np.concatenate([[0], np.cumsum(size)])
-        begin[edges[:-1]] = True
-        starts = np.flatnonzero(begin)
-        offsets = np.append(starts, len(raw)).astype(np.int64)
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        self._learn([w for w in distinct if w not in self.known])
-        own = [self.known[w] for w in distinct]
-        length = np.fromiter(map(len, own), np.int64, len(own)) // 4
-        first = np.cumsum(length) - length
-        code = coded.indices.to_numpy()
-        count = length[code]
-        ends = np.cumsum(count)
-        at = np.arange(int(count.sum())) + np.repeat(first[code] - (ends - count), count)
-        ids = np.frombuffer(b"".join(own), dtype="<u4")[at]
-        cuts = np.concatenate([[0], ends])[np.searchsorted(starts, edges[1:-1])]
-        return np.split(ids, cuts)
+        return self.words.encode([t.translate(_PLAIN) for t in texts], word_starts)
 
 
 #: The tokenizer that this worker process made last, so that later tasks keep its known words.

@@ -50,6 +50,17 @@ def coefficients(n: int, seed: int) -> np.ndarray:
     return mix(steps + U64(seed)) | U64(1)
 
 
+def span_hashes(data: np.ndarray, length: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each of the byte strings (none empty) that lie end to end in ``data``."""
+    if not len(length):
+        return np.zeros(0, dtype=U64)
+    first = np.cumsum(length) - length
+    place = np.arange(len(data)) - np.repeat(first, length)
+    values = data.astype(U64) + U64(1)
+    values *= coefficients(int(length.max()), seed)[place]
+    return mix(np.add.reduceat(values, first) + length.astype(U64))
+
+
 class Words:
     """The words (runs of non-white-space bytes) of a list of texts.
 
@@ -79,14 +90,7 @@ class Words:
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        if not len(self):
-            return np.zeros(0, dtype=U64)
-        length = self.end - self.start
-        first = np.cumsum(length) - length
-        place = np.arange(int(length.sum())) - np.repeat(first, length)
-        data = self.buffer[~self._space].astype(U64) + U64(1)
-        data *= coefficients(int(length.max()), seed)[place]
-        return mix(np.add.reduceat(data, first) + length.astype(U64))
+        return span_hashes(self.buffer[~self._space], self.end - self.start, seed)
 
 
 def sequence_hashes(words: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
