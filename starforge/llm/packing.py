@@ -10,6 +10,7 @@ exceeds the capacity, the group is divided again into one window more.
 from __future__ import annotations
 
 import heapq
+import os
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -38,6 +39,8 @@ class WordTokenizer:
     MARK = "\x01"
 
     def __init__(self, definition: str):
+        # Spark already runs one task per core; threads of the library's own would only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         (self.mark,) = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
         self.words = KnownSegments(self._learn)
