@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from starforge.llm.common import stored
-from starforge.llm.segments import KnownSegments, word_starts
+from starforge.llm.segments import KnownSegments, gather, word_starts
 from starforge.llm.wordhash import SPACES, as_bytes, slices
 
-WINDOWS_PER_GROUP = 256
+WINDOWS_PER_GROUP = 512
 WORDS_PER_LINE = 50
 _PLAIN = bytes(32 if SPACES[b] else ord(chr(b).lower()) if b < 128 else b for b in range(256))
 
@@ -32,7 +33,8 @@ _PLAIN = bytes(32 if SPACES[b] else ord(chr(b).lower()) if b < 128 else b for b
 class WordTokenizer:
     """Tokenises texts word by word, each distinct word once.
 
-    For tokenizers that lower-case their input and never join text across white space.
+    For BPE tokenizers that lower-case their input, drop white space and end each run of letters
+    with a token marked as a word's end.
     """
 
     #: Parts words that are encoded together; it is one token of its own.
@@ -43,18 +45,38 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         (self.mark,) = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
+        # Words of lower-case ASCII letters need no normalising and no splitting but at white space.
+        self.plain = Tokenizer.from_str(definition)
+        self.plain.normalizer, self.plain.pre_tokenizer = None, WhitespaceSplit()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
         self.words = KnownSegments(self._learn)
 
+    @staticmethod
+    def _lines(tokenizer: Tokenizer, words: list[str], between: str) -> np.ndarray:
+        lines = [between.join([*words[k:k + WORDS_PER_LINE], ""]) for k in range(0, len(words), WORDS_PER_LINE)]
+        found = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        return np.concatenate([np.zeros(0, dtype=np.uint32), *[np.array(e.ids, dtype=np.uint32) for e in found]])
+
     def _learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        texts = [w.decode() for w in words]
-        if any(self.MARK in t for t in texts):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([len(ids) for ids in found])
-        lines = [f" {self.MARK} ".join([*texts[k:k + WORDS_PER_LINE], ""]) for k in range(0, len(texts), WORDS_PER_LINE)]
-        ids = np.concatenate([np.array(e.ids, dtype=np.uint32)
-                              for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
-        marks = np.flatnonzero(ids == self.mark)
-        return ids[ids != self.mark], np.diff(marks, prepend=-1) - 1
+        easy = np.fromiter((w.strip().isalpha() for w in words), bool, len(words))
+        plain = self._lines(self.plain, [words[k].decode() for k in np.flatnonzero(easy)], " ")
+        others = [words[k].decode() for k in np.flatnonzero(~easy)]
+        if any(self.MARK in t for t in others):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+            rest, sizes = np.array([i for ids in found for i in ids], dtype=np.uint32), [len(ids) for ids in found]
+        else:
+            rest = self._lines(self.tokenizer, others, f" {self.MARK} ")
+            sizes = np.diff(np.flatnonzero(rest == self.mark), prepend=-1) - 1
+            rest = rest[rest != self.mark]
+        length = np.zeros(len(words), dtype=np.int64)
+        length[easy] = np.diff(np.flatnonzero(self.ends_word[plain]), prepend=-1)
+        length[~easy] = sizes
+        first = np.zeros(len(words), dtype=np.int64)
+        first[easy] = np.cumsum(length[easy]) - length[easy]
+        first[~easy] = np.cumsum(length[~easy]) - length[~easy] + len(plain)
+        return gather(np.concatenate([plain, rest]), first, length), length
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
@@ -109,12 +131,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id
 def divide(sizes: np.ndarray, parts: int) -> list[list[int]]:
     """Positions of ``sizes`` in ``parts`` groups of nearly equal sums, by multiway differencing."""
     after = np.full(len(sizes), -1)
-    none = np.full(parts, -1)
+    order = np.argsort(-sizes, kind="stable")
+    # Where windows hold several pieces each, a first division has one piece in every window.
+    width = parts if len(sizes) and 3 * int(sizes.max()) * parts <= int(sizes.sum()) else 1
     heap = []
-    for k, size in enumerate(sizes.tolist()):
-        sums, head = np.zeros(parts, dtype=np.int64), none.copy()
-        sums[0], head[0] = size, k
-        heap.append((-size, k, sums, head, head.copy()))
+    for k in range(0, len(order), width):
+        own = order[k:k + width]
+        sums, head = np.zeros(parts, dtype=np.int64), np.full(parts, -1)
+        sums[:len(own)], head[:len(own)] = sizes[own], own
+        heap.append((int(sums[-1] - sums[0]), k, sums, head, head.copy()))
     heapq.heapify(heap)
     while len(heap) > 1:
         _, k, sums, head, tail = heapq.heappop(heap)
