@@ -115,6 +115,17 @@ def nearest_in_leaf(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[n
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _best(query: np.ndarray, row: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best different rows of each query; ties go to the smaller id."""
+    order = np.lexsort((row, -score, query))
+    query, row, score = query[order], row[order], score[order]
+    new = np.ones(len(query), dtype=bool)
+    new[1:] = (query[1:] != query[:-1]) | (row[1:] != row[:-1])
+    query, row, score = query[new], row[new], score[new]
+    place = np.arange(len(query)) - np.searchsorted(query, query)
+    return query[place < k], row[place < k], score[place < k]
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
                        vector_col: str = "embedding", sample: int = SAMPLE, opened: float = OPENED_SHARE) -> DataFrame:
     """The ``k`` nearest rows found for each row where ``is_query`` holds, by largest cosine.
@@ -187,7 +198,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, id_col: str
                 other = ids[middle + query] != ids[lo + row]
                 for out, x in zip(found, (ids[middle + query], ids[lo + row], score)):
                     out.append(x[other])
-        return pa.table([np.concatenate(x) for x in found], names=["query_id", "id", "score"])
+        return pa.table(list(_best(*map(np.concatenate, found), k)), names=["query_id", "id", "score"])
 
     found = (hosts.unionByName(guests).withColumn("task", F.pmod(F.xxhash64("leaf", "part"), F.lit(tasks)))
              .groupBy("task").applyInArrow(compare, "query_id long, id long, score double"))
