@@ -19,6 +19,14 @@ def money(c) -> Column:
     return F.round(_col(c).cast(WORK), 2).cast(MONEY)
 
 
+def mean_money(total, count) -> Column:
+    """An exact mean of amounts in whole cents, rounded half up once; null when ``count`` is 0."""
+    n = _col(count).cast("decimal(20,0)")
+    halves = (F.abs(_col(total)) * 200).cast("decimal(37,0)") + n
+    cents = ((halves - halves % (n * 2)) / F.when(n > 0, n * 2)).cast("decimal(20,0)")
+    return (F.when(_col(total) < 0, -cents).otherwise(cents) / 100).cast(MONEY)
+
+
 def exact(c) -> Column:
     """An amount in the wide working decimal."""
     return _col(c).cast(WORK)

@@ -450,7 +450,8 @@ def build_promotions(rule_values: DataFrame) -> DataFrame:
         [(NO_PROMOTION[0], NO_PROMOTION[1], NO_PROMOTION[2], 1.0, 0.0, True)],
         "promo_id string, promo_name string, description string, sales_factor double, "
         "use_probability double, is_active boolean")
-    return none.unionByName(rows)
+    # A small fixed table: one task keeps its order, also once it is stored.
+    return none.unionByName(rows).coalesce(1).sortWithinPartitions(F.col("promo_id") != NO_PROMOTION[0], "promo_id")
 
 
 PROMOTIONS_SQL = """

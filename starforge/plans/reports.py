@@ -699,16 +699,16 @@ FROM per JOIN provinces p ON per.province_id = p.province_id"""
 SCENARIOS = (("pesimista", -0.05), ("base", 0.0), ("optimista", 0.05))
 
 
-def projection(lines: DataFrame, products: DataFrame, base_year: int = CURRENT_YEAR,
+def projection(lines: DataFrame, base_year: int = CURRENT_YEAR,
                factors=MONTH_FACTORS, scenarios=SCENARIOS) -> DataFrame:
     """Next year's monthly units and value per SKU and province under growth scenarios:
     the base year's monthly mean x month factor x (1 + growth).
 
-    The 36 (scenario, month) combinations are generated per row with ``inline`` over a
+    SKUs that the catalogue doesn't know are projected like any other. The 36 (scenario, month) combinations are generated per row with ``inline`` over a
     literal array, so no join is needed to fan them out.
     """
-    j = lines_with_products(lines, products, "inner").filter(F.year("sold_date") == base_year)
-    base = j.groupBy("sku", "province_id").agg(
+    j = current_lines(lines).filter(F.year("sold_date") == base_year)
+    base = j.groupBy(norm("sku").alias("sku"), "province_id").agg(
         (F.sum("quantity") / F.lit(12.0)).alias("_bu"),
         (F.sum(revenue()).cast("double") / F.lit(12.0)).alias("_bv"))
     combos = F.array(*[F.struct(F.lit(name).alias("scenario"), F.lit(g).alias("_g"),
@@ -724,14 +724,14 @@ def run_sales_projection(spark: SparkSession, root: str) -> DataFrame:
     """Next year's monthly units and value per SKU and province under growth scenarios: the base
     year's monthly mean x month factor x (1 + growth)."""
     t = Tables(spark, root)
-    return projection(t.invoice_lines, t.products)
+    return projection(t.invoice_lines)
 
 
 SALES_PROJECTION_SQL = f"""
-WITH {CURRENT_LINES_CTE}, {PRODUCT_LOOKUP_CTE},
-b AS (SELECT p.sku_n AS sku, c.province_id, sum(c.quantity) / 12.0 AS bu,
+WITH {CURRENT_LINES_CTE},
+b AS (SELECT upper(trim(c.sku)) AS sku, c.province_id, sum(c.quantity) / 12.0 AS bu,
              CAST(sum(CAST(c.quantity AS DECIMAL(10,0)) * c.unit_price) AS DOUBLE) / 12.0 AS bv
-      FROM cur c JOIN prod p ON upper(trim(c.sku)) = p.sku_n WHERE year(c.sold_date) = 2025 GROUP BY ALL),
+      FROM cur c WHERE year(c.sold_date) = 2025 GROUP BY ALL),
 s AS (SELECT * FROM (VALUES ('pesimista', -0.05), ('base', 0.0), ('optimista', 0.05)) s(scenario, g)),
 m AS (SELECT * FROM (VALUES (1, 0.95), (2, 0.90), (3, 1.00), (4, 1.05), (5, 1.00), (6, 1.15),
                             (7, 1.25), (8, 1.20), (9, 0.95), (10, 1.00), (11, 1.10), (12, 1.40)) m(month, f))

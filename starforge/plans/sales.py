@@ -8,12 +8,14 @@ price it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import fiscal_year
 from starforge.functions.geo import geodesic_km
-from starforge.functions.money import money
+from starforge.functions.money import mean_money, money
 from starforge.functions.text import band, norm
 from starforge.operators.dedup import current_lines
 from starforge.plans.common import (CURRENT_LINES_CTE, PRODUCT_LOOKUP_CTE, STANDARD_DISCOUNT,
@@ -188,8 +190,9 @@ SELECT line_id, invoice_no, sold_date, customer_id, sku, quantity, price, gross,
 
 # ---------------------------------------------------------------- invoices
 
-def invoice_rollup(waterfall: DataFrame, credit_terms_days: int = 30) -> DataFrame:
-    """One row per invoice: line count, date, customer, summed amounts, payable and due date.
+def invoice_rollup(waterfall: DataFrame, credit_terms_days: int = 30, extra: Sequence[Column] = ()) -> DataFrame:
+    """One row per invoice: line count, date, customer, summed amounts, payable and due date,
+    and any ``extra`` aggregates by their names.
 
     Invoices are small groups, so partial aggregation shrinks each task's output to one
     row per invoice before the shuffle.
@@ -201,14 +204,16 @@ def invoice_rollup(waterfall: DataFrame, credit_terms_days: int = 30) -> DataFra
                          F.count(F.lit(1)).alias("lines"),
                          *[F.sum(c).cast("decimal(18,2)").alias(c)
                            for c in ("gross", "discount", "net", "excise", "vat")],
-                         F.max(credit.cast("int")).alias("_credit")))
+                         F.max(credit.cast("int")).alias("_credit"), *extra))
+    known = {"_credit", "invoice_no", "invoice_date", "customer_id", "lines", "gross", "discount", "net", "excise", "vat"}
+    added = [c for c in inv.columns if c not in known]
     terms = F.when(F.col("_credit") == 1, F.lit(credit_terms_days)).otherwise(F.lit(0))
     return (inv.withColumn("payable", (F.col("net") + F.col("excise") + F.col("vat"))
                            .cast("decimal(18,2)"))
                .withColumn("terms_days", terms.cast("int"))
                .withColumn("due_date", F.date_add("invoice_date", F.col("terms_days")))
                .select("invoice_no", "invoice_date", "customer_id", "lines", "gross", "discount",
-                       "net", "excise", "vat", "payable", "terms_days", "due_date"))
+                       "net", "excise", "vat", "payable", "terms_days", "due_date", *added))
 
 
 def invoices(t: Tables) -> DataFrame:
@@ -252,7 +257,7 @@ def average_ticket(invoices_df: DataFrame) -> DataFrame:
     n = F.sum("_n").over(w)
     s = F.sum("_s").over(w)
     return daily.select("customer_id", "invoice_date", n.cast("bigint").alias("invoices_to_date"),
-                        money(s / n).alias("avg_ticket"))
+                        mean_money(s, n).alias("avg_ticket"))
 
 
 def run_customer_avg_ticket(spark: SparkSession, root: str) -> DataFrame:
@@ -306,15 +311,11 @@ CLOSED_STATUSES = ("paid", "cancelled")
 def receivables_aging(waterfall: DataFrame, as_of: str = "2025-12-31") -> DataFrame:
     """Open receivables at ``as_of`` by province and days past due.
 
-    An invoice is open when none of its lines is paid or cancelled; its due date comes
-    from the payment terms of the invoice table, and its province is the smallest
-    province id among its lines.
+    What is open of an invoice are its lines that are neither paid nor cancelled. Its due
+    date comes from their payment terms, and its province is their smallest province id.
     """
     status = F.lower(F.trim("invoice_status"))
-    per_invoice = waterfall.groupBy("invoice_no").agg(
-        F.max(status.isin(*CLOSED_STATUSES).cast("int")).alias("_closed"),
-        F.min("province_id").alias("province_id"))
-    inv = invoice_rollup(waterfall).join(per_invoice, "invoice_no").filter(F.col("_closed") == 0)
+    inv = invoice_rollup(waterfall.filter(~status.isin(*CLOSED_STATUSES)), extra=[F.min("province_id").alias("province_id")])
     past_due = F.datediff(F.to_date(F.lit(as_of)), F.col("due_date"))
     bucket = None
     for bound, label in AGING_BUCKETS:
@@ -334,11 +335,13 @@ def run_receivables_aging(spark: SparkSession, root: str) -> DataFrame:
 
 
 RECEIVABLES_AGING_SQL = f"""
-WITH {INVOICES_CTE},
-st AS (SELECT invoice_no, max(CASE WHEN lower(trim(invoice_status)) IN ('paid', 'cancelled') THEN 1 ELSE 0 END)
-              AS closed, min(province_id) AS province_id FROM wf GROUP BY ALL),
-o AS (SELECT inv.*, st.province_id, DATE '2025-12-31' - CAST(invoice_date + terms_days AS DATE) AS pd
-      FROM inv JOIN st USING (invoice_no) WHERE st.closed = 0 AND invoice_date <= DATE '2025-12-31')
+WITH {WATERFALL_CTE},
+o AS (SELECT min(province_id) AS province_id, min(sold_date) AS invoice_date,
+             CAST(sum(net) + sum(excise) + sum(vat) AS DECIMAL(18,2)) AS payable,
+             DATE '2025-12-31' - CAST(min(sold_date) + CAST(CASE WHEN bool_or(lower(trim(payment_type)) = 'credit')
+                                                                  THEN 30 ELSE 0 END AS INTEGER) AS DATE) AS pd
+      FROM wf WHERE lower(trim(invoice_status)) NOT IN ('paid', 'cancelled')
+      GROUP BY invoice_no HAVING min(sold_date) <= DATE '2025-12-31')
 SELECT province_id, CASE WHEN pd <= 0 THEN 'not_due' WHEN pd <= 30 THEN '1-30' WHEN pd <= 60 THEN '31-60'
                          WHEN pd <= 90 THEN '61-90' ELSE 'over_90' END AS bucket,
        count(*) AS invoices, CAST(sum(payable) AS DECIMAL(18,2)) AS payable, CAST(max(pd) AS INTEGER) AS max_days_past_due

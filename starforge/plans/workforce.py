@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_start
-from starforge.functions.money import money
+from starforge.functions.money import mean_money, money
 from starforge.functions.text import band
 from starforge.operators.dedup import current_lines
 from starforge.plans.common import revenue
@@ -39,7 +39,7 @@ def tenure_bands(employees: DataFrame) -> DataFrame:
                          "status", "monthly_salary")
     return e.groupBy("dept_key", "band").agg(
         F.count(F.lit(1)).alias("employees"), F.count_if(F.col("status") == "Activo").alias("active"),
-        money(F.avg("monthly_salary")).alias("avg_salary"))
+        mean_money(F.sum("monthly_salary"), F.count("monthly_salary")).alias("avg_salary"))
 
 
 def run_staff_tenure_bands(spark: SparkSession, root: str) -> DataFrame:

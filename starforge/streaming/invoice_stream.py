@@ -79,17 +79,24 @@ def start_daily_sales(spark: SparkSession, landing: str, lines_table: str, daily
     """
     schema = schema_of("invoice_lines")
 
-    def apply(batch: DataFrame, _epoch: int) -> None:
+    def apply(batch: DataFrame, epoch: int) -> None:
         replaced = stored_versions(batch, lines_table, "line_id", buckets).select("sold_date")
         # Sale months are bounded by the calendar, so this list stays small.
-        months = [r[0] for r in batch.select("sold_date").union(replaced)
-                  .select(F.trunc("sold_date", "month")).distinct().collect()]
+        touched = f"{daily_table}_touched/{epoch}"
+        (batch.select("sold_date").union(replaced).select(F.trunc("sold_date", "month").alias("sale_month")).distinct()
+            .coalesce(1).write.mode("append").parquet(touched))
+        # The months are stored before the merge: a batch that runs again after a stop no longer
+        # sees the versions it replaced, but still finds their months here.
+        months = [r[0] for r in spark.read.schema("sale_month date").parquet(touched).distinct().collect()]
         merge_latest(batch, lines_table, "line_id", "loaded_at", buckets, sort_by="sold_date")
         if not months:
             return
         current = read_latest(spark, lines_table, schema).filter(
             F.trunc("sold_date", "month").isin(months))
         daily = daily_sales(current).withColumn("sale_month", F.trunc("sold_date", "month"))
+        # A month that lost its last line gets a row without a day, which replaces its old partition.
+        empty = spark.createDataFrame([(m,) for m in months], "sale_month date")
+        daily = daily.unionByName(empty, allowMissingColumns=True)
         (daily.repartition("sale_month").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("sale_month").parquet(daily_table))
 
@@ -106,5 +113,5 @@ def stream_daily_sales(spark: SparkSession, landing: str, lines_table: str, dail
                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Process every file now in ``landing`` and return the daily table."""
     _run(start_daily_sales(spark, landing, lines_table, daily_table, checkpoint, max_files, buckets))
-    stored = spark.read.schema(DAILY_SCHEMA).parquet(daily_table)
+    stored = spark.read.schema(DAILY_SCHEMA).parquet(daily_table).filter(F.col("sold_date").isNotNull())
     return stored.select("sold_date", "dc_id", "lines", "units", "revenue", "late_lines")

@@ -11,12 +11,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.operators.dedup import current_lines
 from starforge.plans import customers, dimensions, models, publish, workforce
 from starforge.sources import ingest
 from starforge.sources.tables import Tables, read_table, schema_of
 from starforge.streaming.invoice_stream import daily_sales, stream_daily_sales, stream_latest_lines
 from starforge.streaming.stock_stream import stream_stock_balance
 from starforge.streaming.upsert import merge_latest, read_latest
+from tests.conftest import data_root
 from tests.oracle import duck, rows_of
 
 
@@ -162,24 +164,27 @@ def test_approx_revenue_deciles_are_ordered_customer_revenues(spark, small_dir):
         assert _ranks_ok(rev, r["threshold"], r["decile"] / 10, 0.01)
 
 
-def test_forecast_beats_a_flat_mean_on_held_out_year(spark, small_dir):
-    t = Tables(spark, small_dir)
-    history = t.invoice_lines.filter(F.year("sold_date") <= 2024)
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_forecast_beats_a_flat_mean_on_held_out_year(spark, folder):
+    t = Tables(spark, os.path.join(data_root(), folder))
+    lines = current_lines(t.invoice_lines).withColumn("sku", F.upper(F.trim("sku")))
+    history = lines.filter(F.year("sold_date") <= 2024)
     fc = pdf(models.demand_forecast(history, t.products, horizon_year=2025))
-    assert (fc["units"] >= 0).all() and set(fc["month"]) == set(range(1, 13))
-    actual = pdf(t.invoice_lines.filter(F.year("sold_date") == 2025)
-                 .groupBy(F.upper(F.trim("sku")).alias("sku"), "province_id", F.month("sold_date").alias("month"))
+    assert (fc["units"] >= 0).all() and set(fc["month"]) == set(range(1, 13)) and fc["model"].nunique() == 1
+    assert not fc.duplicated(["sku", "province_id", "month"]).any()
+    actual = pdf(lines.filter(F.year("sold_date") == 2025).groupBy("sku", "province_id", F.month("sold_date").alias("month"))
                  .agg(F.sum("quantity").alias("actual")))
-    merged = fc.merge(actual, on=["sku", "province_id", "month"], how="left").fillna({"actual": 0})
-    hist = pdf(history.groupBy(F.upper(F.trim("sku")).alias("sku"), "province_id")
-               .agg((F.sum("quantity") / F.countDistinct(F.trunc("sold_date", "month"))).alias("flat")))
-    merged = merged.merge(hist, on=["sku", "province_id"], how="left").fillna({"flat": 0})
-    model_err = (merged["units"] - merged["actual"]).abs().sum()
-    flat_err = (merged["flat"] - merged["actual"]).abs().sum()
-    assert model_err <= flat_err * 1.25
+    total = pdf(history.groupBy("sku", "province_id").agg(F.sum("quantity").alias("total")))
+    merged = (fc.merge(actual, on=["sku", "province_id", "month"], how="left").fillna({"actual": 0})
+              .merge(total, on=["sku", "province_id"]))
+    # The mean over all months since the first sale, months without sales included.
+    flat = merged["total"] / merged["history_months"] - merged["actual"]
+    error = merged["units"] - merged["actual"]
+    assert error.abs().mean() < flat.abs().mean()
+    assert (error ** 2).mean() < (flat ** 2).mean()
 
 
-def test_kmeans_clusters_cover_known_customers(spark, small_dir):
+def test_kmeans_clusters_follow_value(spark, small_dir):
     got = pdf(models.run_customer_kmeans_clusters(spark, small_dir))
     assert got["customer_id"].is_unique and set(got["cluster_id"]) <= {1, 2, 3, 4}
     means = got.groupby("cluster_id")["monetary"].mean().sort_index()
