@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starforge.functions.money import mean_money
 from starforge.plans import models, reports, sales
 from starforge.plans.dimensions import build_promotions
+from starforge.plans.planning import VISIT_DAYS, route_visit_days
 from starforge.sources.tables import Tables
 from starforge.streaming.invoice_stream import stream_daily_sales
 
@@ -77,3 +78,14 @@ def test_a_line_corrected_to_another_month_leaves_the_old_one(spark, line, tmp_p
         sold.write.mode("append").parquet(landing)
         daily = stream_daily_sales(spark, landing, f"{tmp_path}/lines", f"{tmp_path}/daily", f"{tmp_path}/progress")
     assert [str(r.sold_date) for r in daily.collect()] == ["2025-02-15"]
+
+
+def test_routes_get_every_pattern_of_their_frequency(spark):
+    routes = spark.createDataFrame([(f"R{k}", "D1", f) for f in VISIT_DAYS for k in range(100)],
+                                   "route_id string, dc_id string, frequency string")
+    rows = route_visit_days(routes).collect()
+    for frequency, patterns in VISIT_DAYS.items():
+        own = [r for r in rows if r.frequency == frequency]
+        assert {tuple(r.visit_days) for r in own} == {tuple(p) for p in patterns}
+        assert all(r.visits_per_week == len(r.visit_days) for r in own)
+    assert rows == route_visit_days(routes).collect()
