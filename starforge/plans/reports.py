@@ -9,7 +9,7 @@ size check. Global orders (Pareto ranks) use the range-partitioned running total
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import delay_micros, iso_weekday, month_start
@@ -68,12 +68,12 @@ def payment_mix(lines: DataFrame) -> DataFrame:
                                       F.lower(F.trim("payment_type")).alias("payment_type"),
                                       F.lower(F.trim("payment_method")).alias("payment_method"),
                                       "invoice_no")
-    per_key = cur.groupBy("year", "payment_type", "payment_method").agg(
-        F.count_distinct("invoice_no").alias("invoices"))
-    per_year = cur.groupBy("year").agg(F.count_distinct("invoice_no").alias("_year_invoices"))
-    return (per_key.join(per_year, "year")
-                   .withColumn("share", F.col("invoices") / F.col("_year_invoices"))
-                   .drop("_year_invoices"))
+    keys = ["year", "payment_type", "payment_method"]
+    # Both levels come from one scan; the year's own row then gives its total to the others.
+    counts = cur.groupingSets([keys, ["year"]], *keys).agg(
+        F.count_distinct("invoice_no").alias("invoices"), F.grouping_id().alias("_level"))
+    total = F.max(F.when(F.col("_level") > 0, F.col("invoices"))).over(Window.partitionBy("year"))
+    return (counts.withColumn("share", F.col("invoices") / total).filter(F.col("_level") == 0).drop("_level"))
 
 
 def run_payment_mix(spark: SparkSession, root: str) -> DataFrame:

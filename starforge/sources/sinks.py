@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,6 +27,17 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
+def stored_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table stored at ``path``, or an empty one if there is nothing yet. Any other failure
+    to read it is raised, so that a stored table is never taken for a missing one."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def store(spark: SparkSession, df: DataFrame, name: str, out: str | None = None,
           partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as table ``name`` under the output folder and return the stored copy.

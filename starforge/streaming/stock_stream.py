@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from starforge.functions.text import norm
 from starforge.session import ensure_checkpoint_dir
+from starforge.sources.sinks import stored_or_empty
 from starforge.sources.tables import schema_of
 from starforge.streaming.upsert import BUCKET, DEFAULT_BUCKETS
 
@@ -47,12 +47,8 @@ def _write_changed(table: str, buckets: int):
         touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        try:
-            stored = spark.read.schema(BALANCE_SCHEMA + f", {BUCKET} int").parquet(table) \
-                .filter(F.col(BUCKET).isin(touched))
-            kept = stored.join(changed.select("sku", "location_id"), ["sku", "location_id"], "left_anti")
-        except AnalysisException:
-            kept = spark.createDataFrame([], BALANCE_SCHEMA + f", {BUCKET} int")
+        stored = stored_or_empty(spark, table, BALANCE_SCHEMA + f", {BUCKET} int").filter(F.col(BUCKET).isin(touched))
+        kept = stored.join(changed.select("sku", "location_id"), ["sku", "location_id"], "left_anti")
         merged = kept.unionByName(changed).checkpoint(eager=True)
         (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(BUCKET).parquet(table))

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from starforge.operators.dedup import latest_per_key
 from starforge.session import ensure_checkpoint_dir
+from starforge.sources.sinks import stored_or_empty
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
@@ -28,11 +28,7 @@ def key_bucket(key: str, buckets: int = DEFAULT_BUCKETS):
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The stored table (without its bucket column); empty when nothing is stored yet."""
-    try:
-        return spark.read.schema(T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])) \
-            .parquet(path).drop(BUCKET)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return stored_or_empty(spark, path, T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])).drop(BUCKET)
 
 
 def stored_versions(batch: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
