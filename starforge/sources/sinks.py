@@ -49,9 +49,10 @@ def store(spark: SparkSession, df: DataFrame, name: str, out: str | None = None,
     path = f"{output_dir(spark, out).rstrip('/')}/{name}"
     write_table(df, path, partition_by)
     stored = spark.read.parquet(path)
-    columns = [c for c in df.columns]
-    stored = stored.select(*[stored[c].cast(df.schema[c].dataType).alias(c) for c in columns])
-    return stored
+    # Partition columns come back with guessed types; the others only gain nullability.
+    kind = lambda table, c: table.schema[c].dataType
+    return stored.select(*[stored[c] if kind(stored, c).simpleString() == kind(df, c).simpleString()
+                           else stored[c].cast(kind(df, c)).alias(c) for c in df.columns])
 
 
 def lookup_table(spark: SparkSession, rows: Sequence[tuple], schema: str | T.StructType) -> DataFrame:
