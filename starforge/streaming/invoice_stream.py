@@ -2,23 +2,27 @@
 
 Both jobs read new Parquet files with the declared schema and process them in
 micro-batches through ``foreachBatch``. Progress (which files were processed) lives in
-the query's checkpoint folder, so a stopped job restarts where it left off. Each
-micro-batch is applied idempotently: replaying one after a failure leaves the same
-result, which makes the sinks exactly-once.
+the query's checkpoint folder, so a stopped job restarts where it left off. Every write
+appends rows marked with the number of their micro-batch, and a micro-batch that runs
+again appends equal rows, which count once when the tables are read. The stored tables
+and the checkpoint folder belong together: start all of them anew or none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions.dates import delay_micros
 from starforge.plans.common import revenue
+from starforge.sources.sinks import stored_or_empty, write_table
 from starforge.sources.tables import schema_of
-from starforge.streaming.upsert import DEFAULT_BUCKETS, merge_latest, read_latest, stored_versions
+from starforge.streaming.upsert import BATCH, append_batch, compact, read_latest, stored_rows
 
 LATE_AFTER_DAYS = 30
+#: Micro-batches between two compactions of the line table.
+COMPACT_EVERY = 100
 
 
 def _source(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
@@ -34,84 +38,98 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _store_lines(batch: DataFrame, number: int, table: str, compact_every: int) -> None:
+    if number and number % compact_every == 0:
+        # Only earlier batches: this one may be running again, and still needs the state before it.
+        compact(batch.sparkSession, table, schema_of("invoice_lines"), before=number)
+    append_batch(batch, table, number)
+
+
 def start_latest_lines(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                        max_files: int | None = None, available_now: bool = True,
-                       buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    """Stream sales lines into ``sink``, keeping the latest version of each line. The
-    sink is hash-bucketed by line id into ``buckets`` partitions; size it to the table."""
-    def upsert(batch: DataFrame, _epoch: int) -> None:
-        merge_latest(batch, sink, "line_id", "loaded_at", buckets)
-
-    writer = _source(spark, landing, max_files).writeStream.foreachBatch(upsert) \
-        .option("checkpointLocation", checkpoint)
+                       compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Stream sales lines into ``sink``, from which ``read_latest`` takes the latest version of each line."""
+    writer = (_source(spark, landing, max_files).writeStream
+              .foreachBatch(lambda batch, number: _store_lines(batch, number, sink, compact_every))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def stream_latest_lines(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                        max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Process every file now in ``landing`` and return the sink table."""
-    _run(start_latest_lines(spark, landing, sink, checkpoint, max_files, buckets=buckets))
+                        max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Process every file now in ``landing`` and return the latest version of each line."""
+    _run(start_latest_lines(spark, landing, sink, checkpoint, max_files, compact_every=compact_every))
     return read_latest(spark, sink, schema_of("invoice_lines"))
 
 
-def daily_sales(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+def daily_sales(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS, count: Column | None = None) -> DataFrame:
     """Lines, units and revenue per (sold_date, dc_id) from current lines that arrived in
-    time, with the count of lines that arrived more than ``late_after_days`` late."""
-    late = delay_micros("sold_at", "loaded_at") > F.lit(late_after_days * 86_400_000_000)
-    ok = ~late
+    time, with the count of lines that arrived more than ``late_after_days`` late.
+
+    ``count`` is how often a row counts: once by default, -1 for a row to be taken back."""
+    count = F.lit(1) if count is None else count
+    late = F.coalesce(delay_micros("sold_at", "loaded_at") > F.lit(late_after_days * 86_400_000_000), F.lit(False))
+    total = lambda which, value, kind: F.coalesce(F.sum(F.when(which, value * count)), F.lit(0)).cast(kind)
     return lines.groupBy("sold_date", "dc_id").agg(
-        F.count_if(ok).alias("lines"),
-        F.coalesce(F.sum(F.when(ok, F.col("quantity"))), F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce(F.sum(F.when(ok, revenue())), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
-        F.count_if(late).alias("late_lines"))
+        total(~late, F.lit(1), "bigint").alias("lines"),
+        total(~late, F.col("quantity"), "bigint").alias("units"),
+        total(~late, revenue(), "decimal(18,2)").alias("revenue"),
+        total(late, F.lit(1), "bigint").alias("late_lines"))
+
+
+def _daily_changes(spark: SparkSession, lines_table: str, number: int) -> DataFrame:
+    """What a stored micro-batch changes in the daily totals: its lines' latest versions count, and
+    the versions that were the latest before it are taken back."""
+    rows = (stored_rows(spark, lines_table, schema_of("invoice_lines")).where(F.col(BATCH) <= number)
+            .select("line_id", "sold_date", "dc_id", "sold_at", "loaded_at", "quantity", "unit_price", BATCH))
+    arrived = rows.where(F.col(BATCH) == number).select("line_id").distinct()
+    line = F.struct("sold_date", "dc_id", "sold_at", "loaded_at", "quantity", "unit_price")
+    # Ordered by a struct, so that a line without an arrival time is kept too.
+    versions = (rows.join(arrived, "line_id", "left_semi").groupBy("line_id").agg(
+        F.max_by(line, F.struct("loaded_at")).alias("now"),
+        F.max_by(F.when(F.col(BATCH) < number, line),
+                 F.when(F.col(BATCH) < number, F.struct("loaded_at"))).alias("before")))
+    signed = versions.select(F.explode(F.array(F.struct(F.lit(1).alias("count"), F.col("now").alias("line")),
+                                               F.struct(F.lit(-1).alias("count"), F.col("before").alias("line"))))
+                             .alias("change"))
+    return daily_sales(signed.where("change.line is not null").select("change.count", "change.line.*"),
+                       count=F.col("count"))
 
 
 def start_daily_sales(spark: SparkSession, landing: str, lines_table: str, daily_table: str,
                       checkpoint: str, max_files: int | None = None,
-                      buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    """Stream sales lines into a latest-version line table and keep per-day totals.
+                      compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Stream sales lines into a line table and keep per-day totals.
 
-    After each micro-batch is merged, the sale months it touched (its own and those of
-    the versions it replaced) are recomputed from the line table and only those month
-    partitions of the daily table are replaced. Corrections therefore update their day,
-    and a replayed micro-batch rewrites the same values.
+    Each micro-batch appends its lines, and then by how much it changes the totals of each day and
+    centre. A correction takes its earlier version back, on whatever day that was.
     """
-    schema = schema_of("invoice_lines")
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        replaced = stored_versions(batch, lines_table, "line_id", buckets).select("sold_date")
-        # Sale months are bounded by the calendar, so this list stays small.
-        touched = f"{daily_table}_touched/{epoch}"
-        (batch.select("sold_date").union(replaced).select(F.trunc("sold_date", "month").alias("sale_month")).distinct()
-            .coalesce(1).write.mode("append").parquet(touched))
-        # The months are stored before the merge: a batch that runs again after a stop no longer
-        # sees the versions it replaced, but still finds their months here.
-        months = [r[0] for r in spark.read.schema("sale_month date").parquet(touched).distinct().collect()]
-        merge_latest(batch, lines_table, "line_id", "loaded_at", buckets, sort_by="sold_date")
-        if not months:
-            return
-        current = read_latest(spark, lines_table, schema).filter(
-            F.trunc("sold_date", "month").isin(months))
-        daily = daily_sales(current).withColumn("sale_month", F.trunc("sold_date", "month"))
-        # A month that lost its last line gets a row without a day, which replaces its old partition.
-        empty = spark.createDataFrame([(m,) for m in months], "sale_month date")
-        daily = daily.unionByName(empty, allowMissingColumns=True)
-        (daily.repartition("sale_month").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("sale_month").parquet(daily_table))
+    def apply(batch: DataFrame, number: int) -> None:
+        _store_lines(batch, number, lines_table, compact_every)
+        changes = _daily_changes(batch.sparkSession, lines_table, number)
+        write_table(changes.withColumn(BATCH, F.lit(number).cast("bigint")), daily_table, mode="append")
 
     return (_source(spark, landing, max_files).writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 DAILY_SCHEMA = ("sold_date date, dc_id string, lines bigint, units bigint, revenue decimal(18,2), "
-                "late_lines bigint, sale_month date")
+                f"late_lines bigint, {BATCH} bigint")
+
+
+def read_daily_sales(spark: SparkSession, daily_table: str) -> DataFrame:
+    """The daily totals: the sum of all changes, each micro-batch counted once."""
+    changes = stored_or_empty(spark, daily_table, DAILY_SCHEMA).dropDuplicates([BATCH, "sold_date", "dc_id"])
+    return (changes.groupBy("sold_date", "dc_id").agg(
+                F.sum("lines").alias("lines"), F.sum("units").alias("units"),
+                F.sum("revenue").cast("decimal(18,2)").alias("revenue"), F.sum("late_lines").alias("late_lines"))
+            .where("lines + late_lines > 0"))
 
 
 def stream_daily_sales(spark: SparkSession, landing: str, lines_table: str, daily_table: str,
                        checkpoint: str, max_files: int | None = None,
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Process every file now in ``landing`` and return the daily table."""
-    _run(start_daily_sales(spark, landing, lines_table, daily_table, checkpoint, max_files, buckets))
-    stored = spark.read.schema(DAILY_SCHEMA).parquet(daily_table).filter(F.col("sold_date").isNotNull())
-    return stored.select("sold_date", "dc_id", "lines", "units", "revenue", "late_lines")
+                       compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Process every file now in ``landing`` and return the daily totals."""
+    _run(start_daily_sales(spark, landing, lines_table, daily_table, checkpoint, max_files, compact_every))
+    return read_daily_sales(spark, daily_table)

@@ -2,26 +2,28 @@
 
 Spark's streaming state does the work: ``dropDuplicates("move_id")`` remembers every
 movement already counted (re-sent copies are dropped even when they arrive much
-later), and a streaming aggregation keeps the totals per (SKU, location). In update
-mode each micro-batch emits only the keys it changed, which ``foreachBatch`` writes
-over the stored balance rows of those keys. State and progress live in the checkpoint
-folder, so a restart continues exactly where the job stopped.
+later), and a streaming aggregation keeps the totals per (SKU, location). The state is
+kept on disk, so it may outgrow the executors' memory. In update mode each micro-batch
+emits only the totals it changed, which ``foreachBatch`` appends to the stored ones; the
+latest of each key counts. State and progress live in the checkpoint folder, so a
+restart continues exactly where the job stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions.text import norm
-from starforge.session import ensure_checkpoint_dir
-from starforge.sources.sinks import stored_or_empty
 from starforge.sources.tables import schema_of
-from starforge.streaming.upsert import BUCKET, DEFAULT_BUCKETS
+from starforge.streaming.upsert import BATCH, append_batch, read_latest
 
-BALANCE_SCHEMA = ("sku string, location_id string, total_in bigint, total_out bigint, on_hand bigint, "
-                  "last_moved_at timestamp_ntz")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BALANCE_SCHEMA = (T.StructType().add("sku", "string").add("location_id", "string").add("total_in", "long")
+                  .add("total_out", "long").add("on_hand", "long").add("last_moved_at", "timestamp_ntz"))
 
 
 def balance_updates(moves: DataFrame) -> DataFrame:
@@ -35,41 +37,28 @@ def balance_updates(moves: DataFrame) -> DataFrame:
                   .select("sku", "location_id", "total_in", "total_out", "on_hand", "last_moved_at"))
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("sku", "location_id"), F.lit(buckets)).cast("int")
-
-
-def _write_changed(table: str, buckets: int):
-    def write(changed: DataFrame, _epoch: int) -> None:
-        spark = changed.sparkSession
-        ensure_checkpoint_dir(spark)
-        changed = changed.withColumn(BUCKET, _bucket(buckets))
-        touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = stored_or_empty(spark, table, BALANCE_SCHEMA + f", {BUCKET} int").filter(F.col(BUCKET).isin(touched))
-        kept = stored.join(changed.select("sku", "location_id"), ["sku", "location_id"], "left_anti")
-        merged = kept.unionByName(changed).checkpoint(eager=True)
-        (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(BUCKET).parquet(table))
-    return write
-
-
 def start_stock_balance(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                        max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                        max_files: int | None = None) -> StreamingQuery:
     reader = spark.readStream.schema(schema_of("stock_moves"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return (balance_updates(reader.parquet(landing)).writeStream.outputMode("update")
-            .foreachBatch(_write_changed(table, buckets)).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = (balance_updates(reader.parquet(landing)).writeStream.outputMode("update")
+              .foreachBatch(lambda changed, number: append_batch(changed, table, number))
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    # A query takes the session's settings when it starts.
+    earlier = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, earlier) if earlier else spark.conf.unset(STATE_STORE)
 
 
 def stream_stock_balance(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                         max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     """Process every movement file now in ``landing`` and return the balance table."""
-    q = start_stock_balance(spark, landing, table, checkpoint, max_files, buckets)
+    q = start_stock_balance(spark, landing, table, checkpoint, max_files)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return spark.read.schema(BALANCE_SCHEMA + f", {BUCKET} int").parquet(table).drop(BUCKET)
+    return read_latest(spark, table, BALANCE_SCHEMA, ["sku", "location_id"], BATCH)

@@ -1,77 +1,60 @@
-"""Keeping a stored table at the latest version of each key, one batch at a time.
-
-The table is stored as Parquet partitioned by a hash bucket of the key. Merging a batch
-reads only the buckets its keys fall in, keeps the newest version per key among the
-stored and arriving rows, materialises that result in the checkpoint folder, and
-replaces just those buckets (dynamic partition overwrite). Because the result is the
-latest version per key, merging the same batch again, or batches in any order, gives
-the same table.
+"""Keeping the latest version of each key in a stored table, one batch at a time.
+
+Storing a batch only appends its rows, so the work follows the batch's own size. Reading keeps the
+newest version of each key. Nothing stored is ever replaced: a job killed at any point loses
+nothing, and rows that it had already appended count once when their batch runs again.
+
+``compact`` writes the newest versions as a new generation of the table, and then makes it the
+current one by appending its number to a small list. Files of older generations stay for running
+readers; remove them by your own retention rules.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.operators.dedup import latest_per_key
-from starforge.session import ensure_checkpoint_dir
-from starforge.sources.sinks import stored_or_empty
-
-BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 64
-
-
-def key_bucket(key: str, buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The stored table (without its bucket column); empty when nothing is stored yet."""
-    return stored_or_empty(spark, path, T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])).drop(BUCKET)
-
-
-def stored_versions(batch: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Stored rows whose key appears in ``batch``; only the batch's buckets are read."""
-    spark = batch.sparkSession
-    touched = sorted(r[0] for r in batch.select(key_bucket(key, buckets).alias("_b")).distinct().collect())
-    stored = read_latest(spark, path, batch.schema)
-    return (stored.filter(key_bucket(key, buckets).isin(touched))
-                  .join(batch.select(key).distinct(), key, "left_semi"))
-
-
-def merge_latest(batch: DataFrame, path: str, key: str, version: str,
-                 buckets: int = DEFAULT_BUCKETS, sort_by: str | None = None) -> list[int]:
-    """Merge ``batch`` into the table at ``path`` keeping the greatest ``version`` per ``key``.
-
-    Returns the buckets that were rewritten. Only the bucket ids (at most ``buckets``
-    small integers) reach the driver. ``sort_by`` orders rows inside each bucket file so
-    Parquet row-group statistics can skip data when the table is filtered on it.
-    """
-    spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
-    schema = batch.schema
-    # The batch is read twice (its buckets, then the merge); keep it for the duration.
-    arriving = batch.withColumn(BUCKET, key_bucket(key, buckets)).persist()
-    try:
-        touched = sorted(r[0] for r in arriving.select(BUCKET).distinct().collect())
-        if not touched:
-            return []
-        stored = read_latest(spark, path, schema).withColumn(BUCKET, key_bucket(key, buckets)) \
-            .filter(F.col(BUCKET).isin(touched))
-        merged = latest_per_key(stored.unionByName(arriving), [key], version).checkpoint(eager=True)
-    finally:
-        arriving.unpersist()
-    (merged.repartition(BUCKET).sortWithinPartitions(sort_by or key)
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .option("compression", "zstd").partitionBy(BUCKET).parquet(path))
-    return touched
-
-
-def upsert_batches(batches: list[DataFrame], path: str, key: str = "line_id",
-                   version: str = "loaded_at") -> DataFrame:
-    """Merge several batches in turn and return the stored table."""
-    for b in batches:
-        merge_latest(b, path, key, version)
-    spark = batches[0].sparkSession
-    return read_latest(spark, path, batches[0].schema)
+from starforge.sources.sinks import stored_or_empty, write_table
+
+BATCH = "_batch"
+
+
+def _generation(spark: SparkSession, path: str) -> int:
+    numbers = stored_or_empty(spark, f"{path}/generations", "generation int")
+    return numbers.agg(F.coalesce(F.max("generation"), F.lit(0))).first()[0]
+
+
+def append_batch(batch: DataFrame, path: str, number: int = 0) -> None:
+    """Store a batch. ``number`` marks its rows, for jobs that look back at the state before a batch."""
+    rows = batch.withColumn(BATCH, F.lit(number).cast("bigint"))
+    write_table(rows, f"{path}/rows-{_generation(batch.sparkSession, path)}", mode="append")
+
+
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All stored rows, replaced versions among them, with the number of their batch in ``_batch``."""
+    return stored_or_empty(spark, f"{path}/rows-{_generation(spark, path)}",
+                           T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())]))
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str] = ("line_id",),
+                version: str = "loaded_at") -> DataFrame:
+    """The row with the greatest ``version`` of each ``key``; empty when nothing is stored yet."""
+    return latest_per_key(stored_rows(spark, path, schema), key, version).drop(BATCH)
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str] = ("line_id",),
+            version: str = "loaded_at", before: int | None = None) -> None:
+    """Drop replaced versions by writing a new generation, with only the batches numbered below ``before``
+    if it is given. Run it in the job that stores the batches, between two of them."""
+    rows = stored_rows(spark, path, schema)
+    if before is not None:
+        rows = rows.where(F.col(BATCH) < before)
+    generation = _generation(spark, path) + 1
+    # What a killed run left in this generation are versions that the table holds anyway.
+    write_table(latest_per_key(rows, key, version), f"{path}/rows-{generation}", mode="append")
+    write_table(spark.createDataFrame([(generation,)], "generation int").coalesce(1), f"{path}/generations",
+                mode="append")

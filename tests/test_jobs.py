@@ -17,7 +17,7 @@ from starforge.sources import ingest
 from starforge.sources.tables import Tables, read_table, schema_of
 from starforge.streaming.invoice_stream import daily_sales, stream_daily_sales, stream_latest_lines
 from starforge.streaming.stock_stream import stream_stock_balance
-from starforge.streaming.upsert import merge_latest, read_latest
+from starforge.streaming.upsert import append_batch, compact, read_latest
 from tests.conftest import data_root
 from tests.oracle import duck, rows_of
 
@@ -228,8 +228,9 @@ def test_upsert_is_order_independent_and_idempotent(spark, odd_dir):
     years = sorted(r[0] for r in lines.select(F.year("loaded_at")).distinct().collect())
     for order, name in ((years, "a"), (list(reversed(years)), "b")):
         for y in order:
-            merge_latest(lines.filter(F.year("loaded_at") == y), f"{scratch}/{name}", "line_id", "loaded_at")
-    merge_latest(lines.filter(F.year("loaded_at") == years[0]), f"{scratch}/b", "line_id", "loaded_at")
+            append_batch(lines.filter(F.year("loaded_at") == y), f"{scratch}/{name}")
+    compact(spark, f"{scratch}/b", lines.schema)
+    append_batch(lines.filter(F.year("loaded_at") == years[0]), f"{scratch}/b")
     a = rows_of(read_latest(spark, f"{scratch}/a", lines.schema).collect())
     b = rows_of(read_latest(spark, f"{scratch}/b", lines.schema).collect())
     assert a == b == _latest_sql_rows(odd_dir)
