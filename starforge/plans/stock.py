@@ -182,3 +182,47 @@ SELECT m.ref_line_id, moved_units, c.quantity AS line_units,
        CASE WHEN c.quantity IS NULL THEN 'missing_line' WHEN c.quantity = moved_units THEN 'match'
             ELSE 'mismatch' END AS status
 FROM m LEFT JOIN cur c ON m.ref_line_id = c.line_id"""
+
+
+def stockouts_by_route(lines: DataFrame, moves: DataFrame, cut: float = 0.8) -> DataFrame:
+    """Sales lines per route that met an empty shelf at their centre, and the routes that make up the
+    first ``cut`` of them.
+
+    Lines are counted per SKU, centre, day and route, and take their place among the movement days
+    of the SKU and centre, so a running sum finds the stock of each day without a range join.
+    """
+    sold = (current_lines(lines).where("route_code is not null and quantity > 0")
+            .groupBy(norm("sku").alias("sku"), F.col("dc_id").alias("location_id"), F.col("sold_date").alias("day"), "route_code")
+            .agg(F.count("*").alias("lines")))
+    moved = (daily_moves(moves).where("sku is not null and location_id is not null and move_date is not null")
+             .select("sku", "location_id", F.col("move_date").alias("day"), (F.col("qty_in") - F.col("qty_out")).alias("change")))
+    # Ordered by day alone, the sum takes in all rows of the day itself.
+    so_far = Window.partitionBy("sku", "location_id").orderBy("day")
+    closing = sold.unionByName(moved, allowMissingColumns=True).withColumn("closing", F.sum("change").over(so_far))
+    routes = (closing.where("route_code is not null").groupBy("route_code")
+              .agg(F.sum("lines").alias("lines"), F.sum(F.when(F.col("closing") <= 0, F.col("lines")).otherwise(0)).alias("out_lines")))
+    ranked = running_totals(routes, [F.col("out_lines").desc(), F.col("route_code").asc()],
+                            {"_run": F.col("out_lines"), "rank": None}, totals=True)
+    before = (F.col("_run") - F.col("out_lines")).cast("double")
+    return ranked.select("route_code", "lines", "out_lines", (F.col("out_lines") / F.col("lines")).alias("out_share"), "rank",
+                         (before < F.lit(cut) * F.col("_run_total")).alias("is_core"),
+                         (F.col("rank") / F.col("rank_total")).alias("route_share"))
+
+
+def run_stockouts_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines per route that met an empty shelf at their centre."""
+    t = Tables(spark, root)
+    return stockouts_by_route(t.invoice_lines, t.stock_moves)
+
+
+STOCKOUTS_BY_ROUTE_SQL = f"""
+WITH {DAILY_MOVES_CTE}, {CURRENT_LINES_CTE},
+s AS (SELECT sku, location_id, move_date, sum(qty_in - qty_out) OVER (PARTITION BY sku, location_id ORDER BY move_date) AS closing
+      FROM dm),
+l AS (SELECT route_code, upper(trim(sku)) AS sku, dc_id, sold_date FROM cur WHERE route_code IS NOT NULL AND quantity > 0),
+r AS (SELECT l.route_code, count(*) AS lines, count(*) FILTER (WHERE s.closing <= 0) AS out_lines
+      FROM l ASOF LEFT JOIN s ON l.sku = s.sku AND l.dc_id = s.location_id AND l.sold_date >= s.move_date GROUP BY ALL)
+SELECT *, out_lines / lines AS out_share, row_number() OVER w AS rank,
+       sum(out_lines) OVER w - out_lines < 0.8 * sum(out_lines) OVER () AS is_core,
+       row_number() OVER w / count(*) OVER () AS route_share
+FROM r WINDOW w AS (ORDER BY out_lines DESC, route_code)"""

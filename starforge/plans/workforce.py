@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_start
@@ -67,12 +67,18 @@ def run_seller_performance(spark: SparkSession, root: str) -> DataFrame:
     return seller_performance(t.invoice_lines, sellers_of(t))
 
 
+def accumulated_depreciation(age_years: Column) -> Column:
+    """What a vehicle has lost in value at an age; null when its rate is unknown."""
+    pv = F.col("purchase_value").cast(MONEY)
+    dep = F.col("depreciation").cast("decimal(12,6)")
+    acc = money(F.least(pv, pv * dep * age_years.cast("decimal(10,0)")))
+    return F.when(F.col("depreciation").isNull(), F.lit(None).cast(MONEY)).otherwise(acc)
+
+
 def book_value(vehicles: DataFrame) -> DataFrame:
     """Straight-line depreciation and net book value per vehicle."""
     pv = F.col("purchase_value").cast(MONEY)
-    dep = F.col("depreciation").cast("decimal(12,6)")
-    acc = money(F.least(pv, pv * dep * F.col("age_years").cast("decimal(10,0)")))
-    acc = F.when(F.col("depreciation").isNull(), F.lit(None).cast(MONEY)).otherwise(acc)
+    acc = accumulated_depreciation(F.col("age_years"))
     return vehicles.select("vehicle_id", "dc_id", pv.alias("purchase_value"), "age_years", "depreciation",
                            acc.alias("accumulated"), (pv - acc).cast(MONEY).alias("book_value"),
                            (acc == pv).alias("fully_depreciated"))

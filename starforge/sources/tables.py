@@ -58,6 +58,7 @@ ORG_UNITS_DDL = (
     "department string, roles array<struct<title: string, min_salary: int, max_salary: int, "
     "headcount: int>>"
 )
+ROUTE_PLAN_DDL = "route_code string, dc_id string, visit_days array<int>, capacity_units int"
 RULE_VALUES_DDL = "rule string, group_key string, member string, value double, label string"
 
 SCHEMAS: dict[str, str] = {
@@ -73,6 +74,7 @@ SCHEMAS: dict[str, str] = {
     "holidays": HOLIDAYS_DDL,
     "org_units": ORG_UNITS_DDL,
     "rule_values": RULE_VALUES_DDL,
+    "route_plan": ROUTE_PLAN_DDL,
 }
 
 # Tables that grow with the business; the rest are small masters and rule tables.
@@ -84,6 +86,7 @@ _SIMPLE_TYPES = {
     "double": T.DoubleType(), "boolean": T.BooleanType(), "date": T.DateType(),
     "timestamp_ntz": T.TimestampNTZType(), "decimal(10,2)": T.DecimalType(10, 2),
     "decimal(12,2)": T.DecimalType(12, 2), "decimal(14,2)": T.DecimalType(14, 2),
+    "array<int>": T.ArrayType(T.IntegerType()),
 }
 ROLE_TYPE = T.ArrayType(T.StructType([
     T.StructField("title", T.StringType()), T.StructField("min_salary", T.IntegerType()),
