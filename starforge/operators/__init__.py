@@ -5,7 +5,7 @@ from starforge.operators.conform import cast_columns, conform, fill_defaults, ty
 from starforge.operators.dedup import current_lines, first_per_key, latest_per_key
 from starforge.operators.joins import count_where, enrich, flatten, keep_matching, members, split_by_parent
 from starforge.operators.pool import assign_from_pool, expand, sample_n
-from starforge.operators.quality import check_unique, column_profile, orphan_count
+from starforge.operators.quality import check_unique, column_profile, orphan_counts
 from starforge.operators.ranking import (count_strictly_before, count_strictly_worse, quantile_score,
                                          running_total,
                                          running_totals,
@@ -18,6 +18,6 @@ __all__ = [
     "members", "split_by_parent", "cast_columns", "check_unique", "check_weights",
     "column_profile", "conform", "count_strictly_before", "count_strictly_worse", "cumulative_bounds", "current_lines",
     "date_spine", "expand", "fill_defaults", "first_per_key", "holiday_impact", "latest_per_key",
-    "normalize_weights", "orphan_count", "quantile_score", "running_total", "running_totals", "sample_n",
+    "normalize_weights", "orphan_counts", "quantile_score", "running_total", "running_totals", "sample_n",
     "sequence_numbers", "type_default",
 ]

@@ -22,6 +22,15 @@ def enrich(df: DataFrame, lookup: DataFrame, on: Sequence[str],
     return joined
 
 
+def spread_lookup(df: DataFrame, lookup: DataFrame, key: str, spread_by: str, parts: int = 16) -> DataFrame:
+    """Left join ``lookup`` (one narrow row per ``key``) onto ``df`` with the rows of each key dealt
+    over ``parts`` groups by ``spread_by``, so that no task gets all rows of a frequent key."""
+    group = F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")
+    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return df.withColumn("_part", group).join(copies, [key, "_part"], "left").drop("_part").select(
+        *df.columns, *[c for c in lookup.columns if c != key])
+
+
 def split_by_parent(df: DataFrame, parent: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """(rows whose parent exists, rows whose parent is missing): a semi and an anti join."""
     keys = parent.select(*on).distinct()

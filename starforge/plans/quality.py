@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.text import norm
 from starforge.operators.conform import conform
-from starforge.operators.quality import check_unique, column_profile, orphan_count
+from starforge.operators.quality import check_unique, column_profile, orphan_counts
 from starforge.operators.weights import check_weights, normalize_weights
 from starforge.plans.common import PRODUCT_LOOKUP_CTE, product_lookup, rule_rows
 from starforge.session import dataset_output
@@ -45,12 +45,8 @@ NATURAL_KEYS = (
 def quality_report(t: Tables, tables=QUALITY_TABLES, references=REFERENCES) -> DataFrame:
     """Per table and column: rows, nulls, repeated rows, and orphans for checked references."""
     profiles = reduce(DataFrame.unionByName, [column_profile(t.get(name), name) for name in tables])
-    orphans = reduce(DataFrame.unionByName, [
-        orphan_count(t.get(child), col, t.get(parent), pcol)
-        .select(F.lit(child).alias("_t"), F.lit(col).alias("_c"), "orphans")
-        for child, col, parent, pcol in references])
-    j = profiles.join(orphans, (profiles["table_name"] == orphans["_t"]) &
-                      (profiles["column_name"] == orphans["_c"]), "left")
+    involved = {name: t.get(name) for child, _, parent, _ in references for name in (child, parent)}
+    j = profiles.join(orphan_counts(involved, references), ["table_name", "column_name"], "left")
     return j.select("table_name", "column_name", "rows", "nulls", "repeated_rows", "orphans")
 
 

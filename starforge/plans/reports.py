@@ -17,6 +17,7 @@ from starforge.functions.money import money
 from starforge.functions.text import classify, norm
 from starforge.operators.calendar import date_spine
 from starforge.operators.dedup import current_lines
+from starforge.operators.joins import spread_lookup
 from starforge.operators.ranking import running_totals
 from starforge.plans.common import (BASE_YEAR, CALENDAR_END, CALENDAR_START, CURRENT_LINES_CTE,
                                     CURRENT_YEAR, MONTH_FACTORS, PRODUCT_LOOKUP_CTE, channel_of,
@@ -356,8 +357,7 @@ SELECT * FROM l WHERE issue IS NOT NULL"""
 
 def waterfall_with_channel(t: Tables) -> DataFrame:
     wf = margin_waterfall(t.invoice_lines, t.products, t.tax_rules)
-    ch = channel_of(t.customers, t.rule_values).withColumnRenamed("customer_id", "_cid")
-    j = wf.join(ch, wf["customer_id"] == ch["_cid"], "left").drop("_cid")
+    j = spread_lookup(wf, channel_of(t.customers, t.rule_values), "customer_id", "line_id")
     return j.withColumn("channel", F.coalesce("channel", F.lit("UNMATCHED")))
 
 
@@ -813,19 +813,16 @@ FROM d GROUP BY region"""
 def orphan_lines(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Current lines flagged for a customer id or SKU missing from the masters.
 
-    Adds ``missing`` = customer, sku, both, or null for matched lines. The customer check
-    is a join on the distinct customer ids; adaptive execution splits a hot customer's
-    partition if one customer carries a large share of the lines.
+    Adds ``missing`` = customer, sku, both, or null for matched lines.
     """
     cur = current_lines(lines)
-    cids = customers.select(F.col("customer_id").alias("_cid")).distinct().withColumn("_hc", F.lit(True))
+    cids = customers.select("customer_id").distinct().withColumn("_hc", F.lit(True))
     skus = products.select(norm("sku").alias("_sku")).distinct().withColumn("_hs", F.lit(True))
-    j = (cur.join(cids, cur["customer_id"] == cids["_cid"], "left")
-            .join(skus, norm(cur["sku"]) == skus["_sku"], "left"))
+    j = spread_lookup(cur, cids, "customer_id", "line_id").join(skus, norm("sku") == F.col("_sku"), "left")
     miss_c = F.col("customer_id").isNotNull() & F.col("_hc").isNull()
     miss_s = F.col("_hs").isNull()
     missing = (F.when(miss_c & miss_s, "both").when(miss_c, "customer").when(miss_s, "sku"))
-    return j.withColumn("missing", missing).drop("_cid", "_hc", "_sku", "_hs")
+    return j.withColumn("missing", missing).drop("_hc", "_sku", "_hs")
 
 
 def run_orphan_sales_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -17,8 +17,9 @@ from starforge.functions.text import band, capitalize_first, classify, recode
 from starforge.operators.calendar import date_spine, holiday_impact
 from starforge.operators.conform import conform
 from starforge.operators.dedup import current_lines, latest_per_key
+from starforge.operators.joins import spread_lookup
 from starforge.operators.pool import assign_from_pool, expand, sample_n
-from starforge.operators.quality import check_unique, column_profile, orphan_count
+from starforge.operators.quality import check_unique, column_profile, orphan_counts
 from starforge.operators.ranking import count_strictly_before, running_totals, sequence_numbers
 from starforge.operators.weights import (assign_weighted, check_weights, cumulative_bounds,
                                          normalize_weights)
@@ -238,7 +239,35 @@ def test_unique_check_profile_and_orphans(spark):
     prof = {x["column_name"]: (x["rows"], x["nulls"], x["repeated_rows"]) for x in column_profile(df, "t").collect()}
     assert prof == {"k": (5, 2, 1), "v": (5, 1, 1)}
     parent = spark.createDataFrame([(1,)], "k int")
-    assert orphan_count(df, "k", parent, "k").first()["orphans"] == 1
+    references = [("df", "k", "parent", "k"), ("parent", "k", "df", "k")]
+    assert [tuple(r) for r in orphan_counts({"df": df, "parent": parent}, references).orderBy("table_name").collect()] == \
+        [("df", "k", 1), ("parent", "k", 0)]
+
+
+def test_a_null_moves_no_value_to_another_column(spark):
+    df = spark.createDataFrame([("a", None), (None, "a"), ("ab", "c"), ("a", "bc"), ("a", None)], "x string, y string")
+    assert {(r["column_name"], r["nulls"], r["repeated_rows"]) for r in column_profile(df, "t").collect()} == \
+        {("x", 1, 1), ("y", 2, 1)}
+
+
+def test_rows_of_a_frequent_key_are_spread_over_tasks(spark):
+    rows = spark.range(3000).select(F.col("id").alias("line"), F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"))
+    lookup = spark.range(1500).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.shuffle.partitions": "16"}
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = spread_lookup(rows, lookup, "k", "line", parts=64)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        got = {(r.line, r.k, r.v) for r in joined.collect()}
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+    assert max(sizes) < 500 and joined.columns == ["line", "k", "v"]
+    keys = [(n, 0 if n % 3 == 0 else n) for n in range(3000)]
+    assert got == {(n, k, 2 * k if k < 1500 else None) for n, k in keys}
 
 
 def test_route_quota_examples(spark):
