@@ -1,5 +1,5 @@
 """Publishing the star: build every dimension once, store it, and build dependants from
-the stored copies."""
+the stored copies; and the sales fact with its keys into them."""
 
 from __future__ import annotations
 
@@ -8,7 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions.dates import month_start
+from starforge.functions.text import fold
+from starforge.operators.joins import spread_lookup
 from starforge.plans import dimensions as dim
+from starforge.plans import sales
+from starforge.plans.common import CURRENT_LINES_CTE
 from starforge.session import dataset_output
 from starforge.sources.sinks import store
 from starforge.sources.tables import Tables
@@ -66,3 +71,65 @@ def run_publish_star(spark: SparkSession, root: str, out: str | None = None) ->
     the stored row counts."""
     target = dataset_output(spark, root, out).rstrip("/") + "/star"
     return stored_counts(publish_star(spark, Tables(spark, root), target))
+
+
+FACT_KEYS = ("customer_key", "seller_id", "dc_id", "geo_key", "channel_key", "promo_id")
+FACT_COLUMNS = ("line_id", "invoice_no", "date_key", "customer_key", "seller_id", "dc_id", "route_code", "geo_key", "channel_key",
+                "promo_id", "sku", "quantity", "price", "gross", "discount", "net", "excise", "vat", "cost", "margin", "avg_ticket",
+                "payment_type", "payment_method", "invoice_status", "sale_type", "delivery_lat", "delivery_lon")
+LINE_COLUMNS = ("route_code", "promo_id", "payment_method", "sale_type", "delivery_lat", "delivery_lon")
+
+
+def sales_fact(t: Tables) -> DataFrame:
+    """Every priced sales line with its amounts, the customer's mean ticket to date and its keys into the
+    dimensions; a key without a member is ``UNKNOWN``. Adds ``sale_month``, the first day of the month."""
+    lines = dim.materialize(sales.margin_waterfall(t.invoice_lines, t.products, t.tax_rules, carry=LINE_COLUMNS))
+    invoices = dim.materialize(sales.invoice_rollup(lines).select("invoice_no", "customer_id", "invoice_date", "payable"))
+    tickets = (invoices.join(sales.average_ticket(invoices), ["customer_id", "invoice_date"])
+               .select("invoice_no", "avg_ticket"))
+    channels = (dim.build_channels(t.rule_values).groupBy(fold("channel_name").alias("_channel"))
+                .agg(F.min("channel_key").alias("channel_key")))
+    customers = dim.build_customers(t.customers, t.provinces, t.rule_values, dim.build_clusters(t.rule_values))
+    customers = (customers.withColumn("_channel", fold("channel")).join(channels, "_channel", "left")
+                 .select("customer_id", "customer_key", "channel_key"))
+    fact = spread_lookup(lines.withColumn("promo_id", F.coalesce("promo_id", F.lit("PROM-000"))), customers,
+                         "customer_id", "line_id")
+    fact = fact.join(dim.build_geography(t.provinces, t.rule_values).select("province_id", "geo_key"), "province_id", "left")
+    members = {"seller_id": dim.sellers_of(t), "dc_id": dim.parent_dimensions(t)["dcs"],
+               "promo_id": dim.build_promotions(t.rule_values)}
+    for key, dimension in members.items():
+        known = dimension.select(key, F.lit(True).alias("_known")).distinct()
+        fact = (fact.join(known, key, "left").withColumn(key, F.when(F.col("_known"), F.col(key))).drop("_known"))
+    return (fact.join(tickets, "invoice_no", "left")
+            .withColumns({key: F.coalesce(key, F.lit("UNKNOWN")) for key in FACT_KEYS})
+            .withColumn("date_key", F.date_format("sold_date", "yyyyMMdd"))
+            .select(*FACT_COLUMNS, month_start("sold_date").alias("sale_month")))
+
+
+def run_publish_sales_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the sales fact by month of sale as ``star_sales``, and per key how many of its lines are
+    ``UNKNOWN`` as ``star_sales_unknown``."""
+    target = dataset_output(spark, root, out)
+    # Rebalancing gives each month few files, and a large month several tasks.
+    fact = store(spark, sales_fact(Tables(spark, root)).hint("rebalance", "sale_month"), "star_sales", target, ["sale_month"])
+    unknown = fact.agg(*[F.count_if(F.col(key) == "UNKNOWN").alias(key) for key in FACT_KEYS])
+    store(spark, unknown.unpivot([], list(FACT_KEYS), "key", "unknown_lines"), "star_sales_unknown", target)
+    return fact.drop("sale_month")
+
+
+SALES_FACT_SQL = f"""
+WITH wf AS ({sales.WATERFALL_SQL}), inv AS ({sales.INVOICES_SQL}), tick AS ({sales.AVG_TICKET_SQL}),
+cust AS ({dim.CUSTOMERS_SQL}), chan AS ({dim.CHANNELS_SQL}), geo AS ({dim.GEOGRAPHY_SQL}), cen AS ({dim.DCS_SQL}),
+sell AS ({dim.SELLERS_SQL}), prom AS ({dim.PROMOTIONS_SQL}), {CURRENT_LINES_CTE}
+SELECT wf.line_id, wf.invoice_no, strftime(wf.sold_date, '%Y%m%d') AS date_key, coalesce(cust.customer_key, 'UNKNOWN') AS customer_key,
+       CASE WHEN c.seller_id IN (SELECT seller_id FROM sell) THEN c.seller_id ELSE 'UNKNOWN' END AS seller_id,
+       CASE WHEN c.dc_id IN (SELECT dc_id FROM cen) THEN c.dc_id ELSE 'UNKNOWN' END AS dc_id, c.route_code,
+       coalesce(geo.geo_key, 'UNKNOWN') AS geo_key,
+       coalesce((SELECT min(channel_key) FROM chan WHERE lower(trim(channel_name)) = lower(trim(cust.channel))), 'UNKNOWN') AS channel_key,
+       CASE WHEN coalesce(c.promo_id, 'PROM-000') IN (SELECT promo_id FROM prom) THEN coalesce(c.promo_id, 'PROM-000')
+            ELSE 'UNKNOWN' END AS promo_id,
+       wf.sku, wf.quantity, wf.price, wf.gross, wf.discount, wf.net, wf.excise, wf.vat, wf.cost, wf.margin, tick.avg_ticket,
+       c.payment_type, c.payment_method, c.invoice_status, c.sale_type, c.delivery_lat, c.delivery_lon
+FROM wf JOIN cur c USING (line_id) LEFT JOIN cust ON cust.customer_id = wf.customer_id
+LEFT JOIN geo ON geo.province_id = c.province_id LEFT JOIN inv ON inv.invoice_no = wf.invoice_no
+LEFT JOIN tick ON tick.customer_id = inv.customer_id AND tick.invoice_date = inv.invoice_date"""

@@ -110,12 +110,13 @@ def excise_lookup(tax_rules: DataFrame) -> DataFrame:
 
 
 def margin_waterfall(lines: DataFrame, products: DataFrame, tax_rules: DataFrame,
-                     vat=VAT_RATE) -> DataFrame:
+                     vat=VAT_RATE, carry: Sequence[str] = ()) -> DataFrame:
     """Per current line with a known SKU: gross, discount, net, excise on net, VAT on net
     plus excise, cost and margin, each rounded half up from unrounded inputs.
 
     The price is the line's unit price, else the list price. Extra line attributes used
-    by downstream reports are kept (payment, customer, seller, centre, province).
+    by downstream reports are kept (payment, customer, seller, centre, province), and those
+    named in ``carry``.
     """
     j = lines_with_products(lines, products, "inner")
     tax = excise_lookup(tax_rules)
@@ -138,7 +139,7 @@ def margin_waterfall(lines: DataFrame, products: DataFrame, tax_rules: DataFrame
         money(net_u).alias("net"), money(exc_u).alias("excise"), money(vat_u).alias("vat"),
         money(cost_u).alias("cost"), money(margin_u).alias("margin"),
         "payment_type", "seller_id", "dc_id", "province_id", "invoice_status",
-        F.trim("p_category").alias("category"),
+        F.trim("p_category").alias("category"), *carry,
     )
 
 
