@@ -24,8 +24,10 @@ footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol optgroup
 table tbody tfoot thead tr ul caption""".split())
 #: Blocks with an empty line before and after them.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
-HIDDEN = frozenset("head script style template noscript iframe object audio video canvas svg math select datalist textarea"
-                   .split())
+HIDDEN = frozenset("head title script style template noscript iframe object audio video canvas svg math select datalist "
+                   "textarea".split())
+#: Elements that may stand in a head; any other ends it, as its end tag and the body's tag may be left out.
+IN_HEAD = frozenset("title meta link base style script noscript noframes template".split())
 #: An opening tag closes the open element on the left side, unless one on the right lies between them.
 _ITEMS, _CELLS = ({"ul", "ol", "menu"}, {"table"})
 CLOSED_BY = {
@@ -69,6 +71,8 @@ class TreeBuilder(HTMLParser):
                 del self.open[k:]
 
     def handle_starttag(self, tag, attrs):
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in ENDS_PARAGRAPH:
             self._close({"p"}, {"table", "td", "th", "button", "object"})
         if tag in CLOSED_BY:
@@ -92,6 +96,8 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data):
         if self.open[-1].tag == "style":
             self.styles.append(data)
+        elif self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

@@ -17,6 +17,10 @@ PAGES = {
                "<details><summary>more</summary>no</details><input type=hidden value=no>", "yes\nmore"),
     "pre": ("<pre>a  b\n  c</pre>&amp; &eacute;", "a  b\n  c\n\n& é"),
     "stray": ("</div></p>a<b>b</i>c<unknown>d</unknown> < e", "abcd < e"),
+    "head left open": ("<html><head><title>t</title><noscript><img alt=no></noscript>\n<p>text <b>bold</b><div>more</div>",
+                       "text bold\n\nmore"),
+    "text ends head": ("<head><meta charset=utf-8>\n text<p>more", "text\n\nmore"),
+    "no head tag": ("<!doctype html><title>t</title><p>text", "text"),
     "empty": ("", ""),
 }
 
