@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import zip_longest
+from operator import eq, ge, gt, le, lt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,8 +43,22 @@ ENDS_PARAGRAPH = BLOCKS - {"html", "body", "li", "dt", "dd", "tr", "tbody", "the
 #: As browsers do, elements nested deeper than this become siblings.
 DEPTH = 200
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\s*(?:!important\s*)?(?:;|$)", re.I)
-_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+#: Values of the style properties that take an element off the page.
+INVISIBLE = {"display": ("none",), "visibility": ("hidden", "collapse")}
+_CSS_IGNORED = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.S)
+_CSS_MARK = re.compile(r"""[{};]|"(?:[^"\\\n]|\\.)*+"?|'(?:[^'\\\n]|\\.)*+'?""", re.S)
+_CSS_NAME = r"(?:[\w-]|\\[^\w\s])+"
+_SELECTOR = re.compile(rf"(?:{_CSS_NAME})?(?:[.#]{_CSS_NAME})*+")
+#: What media queries find on a desktop screen: sizes in pixels, and the values of other features.
+SCREEN_SIZES = {"width": 1280, "height": 800, "device-width": 1280, "device-height": 800, "aspect-ratio": 1.6,
+                "device-aspect-ratio": 1.6, "resolution": 1, "device-pixel-ratio": 1, "color": 8, "monochrome": 0}
+SCREEN_FEATURES = {"orientation": "landscape", "hover": "hover", "any-hover": "hover", "pointer": "fine",
+                   "any-pointer": "fine", "scripting": "enabled", "update": "fast", "display-mode": "browser",
+                   "prefers-color-scheme": "light", "prefers-reduced-motion": "no-preference",
+                   "prefers-contrast": "no-preference", "forced-colors": "none"}
+_UNITS = {"": 1, "px": 1, "em": 16, "rem": 16, "pt": 4 / 3, "in": 96, "cm": 96 / 2.54, "mm": 9.6 / 2.54,
+          "x": 1, "dppx": 1, "dpi": 1 / 96, "dpcm": 2.54 / 96}
+_COMPARE = {"<": lt, "<=": le, ">": gt, ">=": ge, "=": eq}
 
 
 class Element:
@@ -95,27 +110,153 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         if self.open[-1].tag == "style":
-            self.styles.append(data)
+            # Browsers that run scripts take no styles from these two.
+            if on_screen(self.open[-1].attributes.get("media", "")) and not any(
+                    e.tag in ("noscript", "template") for e in self.open):
+                self.styles.append(data)
         elif self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
             self.open.pop()
         self.open[-1].children.append(data)
 
 
-def hidden_selectors(styles: list[str]) -> set[str]:
-    """The plain tag, class and id selectors that a page's own style rules hide."""
-    return {s.strip() for rules in styles for selectors, body in _RULE.findall(rules) if _INVISIBLE.search(body)
-            for s in selectors.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", s)}
+def _size(text: str) -> float | None:
+    """A number, ratio or length of a media query, lengths in pixels."""
+    found = re.fullmatch(r"(\d+\.?\d*|\.\d+)\s*(?:/\s*(\d+)|([a-z]*))", text.strip())
+    if not found or (found[3] or "") not in _UNITS:
+        return None
+    return float(found[1]) * _UNITS[found[3] or ""] / (float(found[2] or 1) or 1)
+
+
+def _has_feature(feature: str) -> bool:
+    """Whether a desktop screen fits one feature of a media query, such as ``min-width: 600px``."""
+    feature = re.sub(r"-(?:webkit|moz|o|ms)-", "", feature)
+    name, colon, value = (part.strip() for part in feature.partition(":"))
+    if colon:
+        bound, _, rest = name.partition("-")
+        if bound in ("min", "max"):
+            name, compare = rest, ge if bound == "min" else le
+        else:
+            compare = eq
+        size = _size(value)
+        return SCREEN_FEATURES.get(name) == value or name in SCREEN_SIZES and size is not None and compare(SCREEN_SIZES[name], size)
+    terms = re.split(r"([<>]=?|=)", feature)
+    if len(terms) == 1:
+        return bool(SCREEN_SIZES.get(name)) or SCREEN_FEATURES.get(name, "none") not in ("none", "no-preference")
+    sizes = [SCREEN_SIZES.get(t.strip(), _size(t)) for t in terms[::2]]
+    return None not in sizes and all(_COMPARE[c](a, b) for a, c, b in zip(sizes, terms[1::2], sizes[1:]))
+
+
+def on_screen(media: str) -> bool:
+    """Whether a list of media queries applies to a desktop screen; an empty one always does."""
+    def holds(condition: str) -> bool:
+        words = condition.split()
+        if words[:1] == ["not"]:
+            return not holds(" ".join(words[1:]))
+        return any(all(w.strip() in ("true", "screen", "all", "only screen", "only all") for w in re.split(r"\band\b", part))
+                   for part in re.split(r"\bor\b", " ".join(words)))
+
+    def inner(found: re.Match) -> str:
+        words = found[1].strip()
+        nested = re.match(r"(?:not\s+)?(?:true|false)\b", words)
+        return f" {holds(words) if nested else _has_feature(words)} ".lower()
+
+    media = media.lower()
+    for _ in range(8):
+        media, found = re.subn(r"\(([^()]*)\)", inner, media)
+        if not found:
+            break
+    return not media.strip() or any(holds(query) for query in media.split(","))
+
+
+def _applies(rule: str) -> bool:
+    """Whether the rules inside an at-rule count on a desktop screen."""
+    kind, condition = re.match(r"@([\w-]*)(.*)", rule, re.S).groups()
+    return (kind.lower() == "layer" or kind.lower() == "media" and on_screen(condition)
+            or kind.lower() == "supports" and not condition.strip().lower().startswith("not"))
+
+
+def declarations(css: str) -> Iterator[tuple[str, str]]:
+    """Selectors and one declaration each, in order, of the style rules that apply on a screen."""
+    css = _CSS_IGNORED.sub(" ", css)
+    # The selectors of each open block; "@" for a group of rules that apply, nothing for what is left out.
+    blocks, begin = ["@"], 0
+    for found in _CSS_MARK.finditer(css):
+        mark = found[0]
+        if mark not in "{};":
+            continue
+        before, begin = css[begin:found.start()].strip(), found.end()
+        if mark == "{":
+            if blocks[-1] != "@":
+                blocks.append("")
+            elif before.startswith("@"):
+                blocks.append("@" if _applies(before) else "")
+            else:
+                blocks.append(before)
+            continue
+        if blocks[-1] not in ("", "@"):
+            yield blocks[-1], before
+        if mark == "}" and len(blocks) > 1:
+            blocks.pop()
+    if blocks[-1] not in ("", "@"):
+        yield blocks[-1], css[begin:]
+
+
+def _shows(declaration: str) -> tuple[str, bool, bool] | None:
+    """Property, importance and whether it shows the element, if a declaration is about that."""
+    name, _, value = declaration.partition(":")
+    name = name.strip().lower()
+    if name not in INVISIBLE or "\\" in value:
+        return None
+    value, _, important = value.lower().partition("!")
+    return name, important.strip() == "important", value.strip() not in INVISIBLE[name]
+
+
+class Visibility:
+    """Which elements a page's own styles show.
+
+    Rules count whose selectors are made of a tag, classes and an id of the element itself. Of
+    those that fit, the most specific one decides, and the last of equals, as in browsers.
+    """
+
+    def __init__(self, styles: list[str]):
+        #: By one name of its selector: all names, property, weight and whether the rule shows the element.
+        self.rules: dict[str, list[tuple[set[str], str, tuple, bool]]] = {}
+        for place, (selectors, declaration) in enumerate(d for css in styles for d in declarations(css)):
+            if not (found := _shows(declaration)):
+                continue
+            kind, important, shown = found
+            for selector in map(str.strip, selectors.split(",")):
+                if selector and _SELECTOR.fullmatch(selector):
+                    names = [re.sub(r"\\(.)", r"\1", n) for n in re.findall(rf"[.#]?{_CSS_NAME}", selector)]
+                    if selector[0] not in ".#":
+                        names[0] = names[0].lower()
+                    ids, classes = (sum(n[0] == sign for n in names) for sign in "#.")
+                    self.rules.setdefault(names[-1], []).append(
+                        (set(names), kind, (important, False, ids, classes, len(names), place), shown))
+
+    def __call__(self, e: Element) -> bool:
+        style = e.attributes.get("style")
+        if not self.rules and not style:
+            return True
+        decided: dict[str, tuple[tuple, bool]] = {}
+        found = [(kind, (important, True, place), shown) for place, d in enumerate((style or "").split(";"))
+                 if (about := _shows(d)) for kind, important, shown in [about]]
+        if self.rules:
+            names = {e.tag, *("." + c for c in e.attributes.get("class", "").split()), "#" + e.attributes.get("id", "")}
+            found += [rule[1:] for n in names for rule in self.rules.get(n, ()) if rule[0] <= names]
+        for kind, weight, shown in found:
+            if kind not in decided or weight > decided[kind][0]:
+                decided[kind] = weight, shown
+        return all(shown for _, shown in decided.values())
 
 
 class Renderer:
-    def __init__(self, hidden: set[str]):
-        self.hidden = hidden
+    def __init__(self, styled_visible: Visibility):
+        self.styled_visible = styled_visible
 
     def visible(self, e: Element) -> bool:
         a = e.attributes
-        names = {e.tag, *("." + c for c in a.get("class", "").split()), "#" + a.get("id", "")}
-        return not (e.tag in HIDDEN or "hidden" in a or e.tag == "dialog" and "open" not in a
-                    or _INVISIBLE.search(a.get("style", "")) or self.hidden and names & self.hidden)
+        return not (e.tag in HIDDEN or "hidden" in a or e.tag == "dialog" and "open" not in a) and self.styled_visible(e)
 
     def lines(self, e: Element, keep_space: bool = False) -> list[str]:
         """The lines of a block; an empty line separates spaced blocks."""
@@ -219,7 +360,7 @@ def page_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    lines = Renderer(hidden_selectors(builder.styles)).lines(builder.root)
+    lines = Renderer(Visibility(builder.styles)).lines(builder.root)
     return re.sub(r"\n{3,}", "\n\n", "\n".join(lines)).strip("\n")
 
 

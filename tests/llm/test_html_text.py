@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starforge.llm.html_text import extract_text, page_text
+from starforge.llm.html_text import extract_text, on_screen, page_text
 
 PAGES = {
     "blocks": ("<h1>Title</h1><p>One<p>two <b>bold</b>\n text<br>next<div>block</div>tail",
@@ -31,6 +31,39 @@ def test_layout(name):
     assert page_text(html) == text
 
 
+@pytest.mark.parametrize("css, shown", [
+    ("@media print { .a { display: none } }", True),
+    ("@media screen and (max-width: 600px) { p {color: red} .a { display: none } }", True),
+    ("@media (min-width: 600px) { .a { display: none } }", False),
+    ("@media print { p {color: red} } .a { display: none }", False),
+    ("@keyframes k { from { color: red } } .a { content: '}'; visibility: hidden }", False),
+    (".a {display: none} .a {display: block}", True),
+    (".a {display: block} .a {display: none}", False),
+    (".a {display: none !important} .a {display: block}", False),
+    (".a {display: none} .b {visibility: visible}", False),
+    ("p.a.b {display: block} .a {display: none}", True),
+    (".a {display: none} @media (width >= 40em) { .md\\:block {display: block} }", True),
+    ("/* .a {display: none} */ .a:hover {display: none}", True),
+])
+def test_the_deciding_style_rule_on_a_screen(css, shown):
+    assert page_text(f"<style>{css}</style><p class='a b md:block'>text") == ("text" if shown else "")
+
+
+def test_styles_for_other_media_and_inline_styles():
+    assert page_text("<style media=print>p {display: none}</style><noscript><style>p {display: none}</style></noscript><p>a") == "a"
+    assert page_text("<style>p {display: none}</style><p>no<p style='display: block'>a") == "a"
+
+
+def test_media_queries():
+    for media in ("", "all", "only screen", "print, screen", "not print", "not screen and (max-width: 600px)",
+                  "(400px <= width < 2000px)", "(min-width: 30em) and (orientation: landscape)", "(not (hover: none))",
+                  "(max-width: 9px) or (hover)", "screen and (-webkit-min-device-pixel-ratio: 1)"):
+        assert on_screen(media), media
+    for media in ("print", "not all", "(max-width: 37.5em)", "screen and (max-width: 600px)", "(prefers-color-scheme: dark)",
+                  "(width < 600px)", "(unknown: 1)", "((min-width: 600px) and (max-width: 900px))", "(max-width: 0\\0)"):
+        assert not on_screen(media), media
+
+
 def test_very_deep_pages_lose_no_text():
     text = page_text("<div>" * 3000 + "deep" + "</div>" * 3000 + "<p>after")
     assert text.split() == ["deep", "after"]
