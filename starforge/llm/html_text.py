@@ -22,11 +22,13 @@ from starforge.llm.wordhash import slices
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol optgroup option p pre search section summary
-table tbody tfoot thead tr ul caption""".split())
+table tbody text textarea tfoot thead tr ul caption""".split())
 #: Blocks with an empty line before and after them.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
-HIDDEN = frozenset("head title script style template noscript iframe object audio video canvas svg math select datalist "
-                   "textarea".split())
+HIDDEN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
+#: Drawings and formulas, with the elements in them that are not drawn; their elements may close themselves.
+FOREIGN = {"svg": frozenset("title desc metadata defs symbol".split()), "math": frozenset(["annotation", "annotation-xml"])}
+UNDRAWN = frozenset().union(*FOREIGN.values())
 #: Elements that may stand in a head; any other ends it, as its end tag and the body's tag may be left out.
 IN_HEAD = frozenset("title meta link base style script noscript noframes template".split())
 #: An opening tag closes the open element on the left side, unless one on the right lies between them.
@@ -36,10 +38,11 @@ CLOSED_BY = {
     "tr": ({"tr", "td", "th", "caption"}, _CELLS), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"thead", "tbody", "tfoot", "tr", "caption"}, _CELLS), "thead": ({"caption", "tr"}, _CELLS),
     "tfoot": ({"thead", "tbody", "tr"}, _CELLS), "body": ({"head"}, set()), "option": ({"option"}, {"select"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
 }
 #: Elements that end an open paragraph when they begin.
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "li", "dt", "dd", "tr", "tbody", "thead", "tfoot", "caption", "option",
-                           "optgroup", "legend", "summary"}
+                           "optgroup", "legend", "summary", "text", "textarea"}
 #: As browsers do, elements nested deeper than this become siblings.
 DEPTH = 200
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -85,7 +88,14 @@ class TreeBuilder(HTMLParser):
                 # Go on, as a row closes an open cell and the row around it.
                 del self.open[k:]
 
-    def handle_starttag(self, tag, attrs):
+    def _foreign(self) -> str | None:
+        """The drawing or formula that the next element stands in."""
+        for e in reversed(self.open):
+            if e.tag in FOREIGN or e.tag == "foreignobject":
+                return e.tag if e.tag in FOREIGN else None
+        return None
+
+    def handle_starttag(self, tag, attrs, closed=False):
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self.open.pop()
         if tag in ENDS_PARAGRAPH:
@@ -93,12 +103,14 @@ class TreeBuilder(HTMLParser):
         if tag in CLOSED_BY:
             self._close(*CLOSED_BY[tag])
         element = Element(tag, {k: v or "" for k, v in attrs})
+        if tag in UNDRAWN and tag in FOREIGN.get(self._foreign(), ()):
+            element.attributes["hidden"] = ""
         self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < DEPTH:
+        if tag not in VOID and not closed and len(self.open) < DEPTH:
             self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
+        self.handle_starttag(tag, attrs, tag in FOREIGN or tag not in VOID and self._foreign() is not None)
 
     def handle_endtag(self, tag):
         for k in range(len(self.open) - 1, 0, -1):
@@ -250,6 +262,16 @@ class Visibility:
         return all(shown for _, shown in decided.values())
 
 
+def shown_option(select: Element) -> Element | None:
+    """The option that a closed drop-down list shows: the last selected one, or else the first that can be chosen."""
+    options = [(o, "disabled" in group.attributes) for group in [select, *select.children]
+               if isinstance(group, Element) and group.tag in ("select", "optgroup")
+               for o in group.children if isinstance(o, Element) and o.tag == "option"]
+    selected = [o for o, _ in options if "selected" in o.attributes]
+    free = [o for o, disabled in options if not disabled and "disabled" not in o.attributes]
+    return selected[-1] if selected else free[0] if free else None
+
+
 class Renderer:
     def __init__(self, styled_visible: Visibility):
         self.styled_visible = styled_visible
@@ -293,12 +315,18 @@ class Renderer:
                     run.append("\n" if keep_space else "\v")
                 elif child.tag == "img":
                     run.append(child.attributes.get("alt", ""))
+                elif child.tag == "select" and "multiple" not in child.attributes and \
+                        child.attributes.get("size", "").strip() in ("", "0", "1"):
+                    run.append(" ")
+                    if option := shown_option(child):
+                        walk(option)
+                    run.append(" ")
                 elif child.tag == "table":
                     end_run()
                     add(self.table(child), True)
                 elif child.tag in BLOCKS:
                     end_run()
-                    block = self.lines(child, keep_space or child.tag == "pre")
+                    block = self.lines(child, keep_space or child.tag in ("pre", "textarea"))
                     while block and not block[-1]:
                         block.pop()
                     if child.tag == "li":

@@ -21,6 +21,14 @@ PAGES = {
                        "text bold\n\nmore"),
     "text ends head": ("<head><meta charset=utf-8>\n text<p>more", "text\n\nmore"),
     "no head tag": ("<!doctype html><title>t</title><p>text", "text"),
+    "formula": ("<p>If <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math> then", "If x=1 then"),
+    "drawing": ("<p>a<svg><title>no</title><defs><text>no</text></defs><path d=''/><text>North</text><text>South</text></svg>b",
+                "a\nNorth\nSouth\nb"),
+    "self-closed": ("a<svg class=icon /> b<math/> c<svg><defs/><title/><text>d</text></svg><div/>e", "a b c\nd\ne"),
+    "text area": ("<p>Note<textarea>one\n  two</textarea>", "Note\none\n  two"),
+    "drop-down": ("Size<select><option disabled>Pick<option>S<option>M</select>, "
+                  "colour<select><optgroup><option>red<optgroup><option selected>blue</select>.", "Size S , colour blue ."),
+    "list box": ("<select multiple><option>S<option>M</select>", "S\nM"),
     "empty": ("", ""),
 }
 
