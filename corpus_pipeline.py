@@ -11,12 +11,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.common import corpus_table
+from starforge.llm.common import corpus_table, stored
 from starforge.llm.language import identify_languages, train_language_model
 from starforge.llm.passages import remove_repeated_passages
 from starforge.llm.quality import score_quality, train_quality_model
 from starforge.llm.queries import packed_sequences
-from starforge.llm.simhash import near_duplicates
+from starforge.llm.simhash import first_of_near_duplicates
 from starforge.session import shared_dir
 
 
@@ -33,15 +33,31 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    first = near_duplicates(docs, shingle=4, distance=4).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document of each group of near-duplicates, the one with the smallest id."""
+    return first_of_near_duplicates(docs, shingle=4, distance=4)
+
+
+def _in_order(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_order``, a number for each document that no other has: normally its id.
+
+    Documents without an id, and all but one of those that share an id, come behind all others,
+    in the order of a hash.
+    """
+    mark, last = F.xxhash64("doc_id", "text"), (1 << 63) - 1
+    largest = max(0, docs.agg(F.max("doc_id")).first()[0] or 0)
+    behind = F.lit(last) - F.pmod(mark, F.lit(max(1, last - largest)))
+    shared = stored(docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id"))
+    if shared.isEmpty():
+        return docs.withColumn("_order", F.coalesce("doc_id", behind))
+    first = docs.join(shared, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(mark).alias("_first"))
+    return (docs.join(first, "doc_id", "left")
+            .withColumn("_order", F.when(mark != F.col("_first"), behind).otherwise(F.coalesce("doc_id", behind))))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 13 or more words that an earlier document has; other text stays as it is."""
-    rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    found = remove_repeated_passages(docs, window=13, carry=rest, keep_layout=True)
+    rest = [c for c in docs.columns if c not in ("text", "n_chars")]
+    found = remove_repeated_passages(_in_order(docs), "_order", window=13, carry=rest, keep_layout=True)
     return (found.withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("text").cast("long"))
             .select(docs.columns))
 

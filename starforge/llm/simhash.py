@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -177,15 +177,9 @@ def _links(prints: DataFrame, distance: int) -> DataFrame:
             .groupBy("task").applyInArrow(compare, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
-                    distance: int = 4) -> DataFrame:
-    """``id_col``, ``fingerprint`` (16 hex digits) and ``component_id`` of each row.
-
-    Fingerprints link when at most ``distance`` bits differ (up to 20); ``component_id`` is the
-    smallest id reachable over links. Words are runs of non-white-space characters with A-Z in
-    lower case; a text of fewer than ``shingle`` words has one shingle, and a null or empty text
-    the fingerprint zero, which links like any other. Rows of equal id or text share a component.
-    """
+def _grouped(docs: DataFrame, row: Column, text_col: str, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """``row`` and ``print``, the fingerprint, of each document; and for each fingerprint its
+    ``component`` and ``first``, the smallest ``row`` that has it."""
     if not 0 <= distance <= 20:
         raise ValueError("distance must lie between 0 and 20 bits")
 
@@ -193,15 +187,44 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             for part in slices(batch, "text"):
                 own = fingerprints(as_bytes(part.column(1)), shingle)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(own.view(np.int64))], names=["id", "print"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(own.view(np.int64))], names=["row", "print"])
 
-    hashed = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-                    .mapInArrow(hash_texts, "id long, print long"))
-    classes = stored(hashed.groupBy("print").agg(F.min("id").alias("first")))
+    texts = docs.select(row.alias("row"), F.col(text_col).alias("text"))
+    hashed = stored(texts.mapInArrow(hash_texts, f"row {texts.schema['row'].dataType.simpleString()}, print long"))
+    classes = stored(hashed.groupBy("print").agg(F.min("row").alias("first")))
     groups = connected_components(_links(classes.select("print"), distance))
-    named = classes.join(groups.withColumnRenamed("node", "print"), "print", "left").select(
+    return hashed, classes.join(groups.withColumnRenamed("node", "print"), "print", "left").select(
         "print", "first", F.coalesce("component", "print").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
+                    distance: int = 4) -> DataFrame:
+    """``id_col``, ``fingerprint`` (16 hex digits) and ``component_id`` of each row.
+
+    Fingerprints link when at most ``distance`` bits differ (up to 20); ``component_id`` is the
+    smallest id reachable over links. Words are runs of non-white-space characters with A-Z in
+    lower case; a text of fewer than ``shingle`` words has one shingle, and a null or empty text
+    the fingerprint zero, which links like any other. Rows of equal id or text share a component.
+    """
+    hashed, named = _grouped(docs, F.col(id_col).cast("long"), text_col, shingle, distance)
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
     found = named.join(least, "component").select("print", "component_id")
     return hashed.join(found, "print").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+        F.col("row").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def first_of_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
+                             distance: int = 4) -> DataFrame:
+    """Exactly one whole row of each component of ``near_duplicates``: the one with the smallest id.
+
+    A null id counts as larger than all others. Among rows of the same id a hash of the whole row
+    decides, and of rows that are equal throughout one stays.
+    """
+    # Null values leave a hash as it is, so their places are hashed too.
+    values = [*docs.columns, *[F.col(c).isNull() for c in docs.columns]]
+    keyed = docs.withColumns({"_key": F.xxhash64(*values), "_key2": F.xxhash64(F.lit(1), *values)})
+    row = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), "_key", "_key2")
+    _, named = _grouped(keyed, row, text_col, shingle, distance)
+    first = named.groupBy("component").agg(F.min("first").alias("first")).select("first._key", "first._key2")
+    # Equal rows are thinned out before the shuffle, so many copies of one don't meet in a task.
+    return keyed.dropDuplicates(["_key", "_key2"]).join(first, ["_key", "_key2"], "left_semi").select(docs.columns)

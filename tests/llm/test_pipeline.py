@@ -30,3 +30,17 @@ def test_stages_filter_deduplicate_and_pack(spark, tmp_path):
     assert all(texts[i] == text for i, text in clean)
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").collect()} == ids
+
+
+def test_repeated_rows_and_missing_ids(spark, tmp_path):
+    rng = random.Random(4)
+    a, b, c, d, passage = (sentence(rng, "aa", 60) for _ in range(5))
+    # Made-up deliveries: a row that came twice, two texts under one id, and texts without an id.
+    rows = [(1, a), (1, a), (None, a), (2, b), (2, f"{c} {passage}"), (None, d), (None, d), (None, f"{passage} {d[::-1]}")]
+    docs = spark.createDataFrame([(i, t, "aa", "s", len(t)) for i, t in rows], SCHEMA).repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 9, r.text) for r in kept.collect())) == sorted({(i or 9, t) for i, t in rows} - {(9, a)})
+    cut = [r.text for r in corpus_pipeline.cut_repeated_passages(spark, kept, str(tmp_path)).collect()]
+    assert len(cut) == 5 and sum(passage in t for t in cut) == 1
+    assert all(sum(t in k for k in cut) == 1 for t in (a, b, c, d, d[::-1]))
