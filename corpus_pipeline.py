@@ -21,14 +21,22 @@ from starforge.session import shared_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
-    marked = identify_languages(docs, train_language_model(docs), keep_text=True)
+    """Drop documents whose language can't be told; without any labelled text, keep all."""
+    model = train_language_model(docs)
+    if model is None:
+        return docs
+    marked = identify_languages(docs, model, keep_text=True)
     return marked.where("lang_accepted").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a classifier trained on the labelled ones finds of poor quality."""
+    """Drop documents that a classifier trained on the labelled ones finds of poor quality.
+
+    Without any labelled document, keep all.
+    """
     model = train_quality_model(docs, corpus_table(spark, sf_dir, "labels"))
+    if model is None:
+        return docs
     return score_quality(docs, model, keep_text=True).where("quality_good").select(docs.columns)
 
 

@@ -44,3 +44,10 @@ def test_repeated_rows_and_missing_ids(spark, tmp_path):
     cut = [r.text for r in corpus_pipeline.cut_repeated_passages(spark, kept, str(tmp_path)).collect()]
     assert len(cut) == 5 and sum(passage in t for t in cut) == 1
     assert all(sum(t in k for k in cut) == 1 for t in (a, b, c, d, d[::-1]))
+
+
+def test_without_labels_the_filters_keep_all(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(i, text, None, "s", size) for i, text, _, _, size in documents(n=20)], SCHEMA)
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.keep_good_quality):
+        assert sorted(stage(spark, docs, str(tmp_path)).collect(), key=lambda r: r.doc_id) == docs.collect()
