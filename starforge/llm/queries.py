@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.byte_bpe import encode_documents, read_ranks
 from starforge.llm.common import corpus_table, fold
+from starforge.llm.conversations import repair_conversations
 from starforge.llm.html_text import extract_text
 from starforge.llm.language import identify_languages, train_language_model
 from starforge.llm.licenses import scan_licenses
+from starforge.llm.negatives import hard_negatives
 from starforge.llm.neighbours import nearest_neighbours
 from starforge.llm.packing import pack_pieces, token_pieces
 from starforge.llm.passages import remove_repeated_passages
@@ -50,6 +56,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
         F.col("lang_accepted").alias("accepted"))
 
 
+def whole_components(vector: str, scale: int) -> Column:
+    """Components times ``scale``, rounded down; null for a vector with null or non-finite ones."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    return F.when(F.forall(vector, finite), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+
+
 def embedding_top_scores(spark: SparkSession, root: str) -> DataFrame:
     """The 20 highest integer inner products for every twentieth embedding.
 
@@ -57,9 +69,7 @@ def embedding_top_scores(spark: SparkSession, root: str) -> DataFrame:
     are left out.
     """
     rows = corpus_table(spark, root, "embeddings")
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    whole = F.when(F.forall("embedding", finite), F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)))
-    return top_scores(rows.select("vec_id", whole.alias("vector")), F.col("vec_id") % 20 == 0, 20)
+    return top_scores(rows.select("vec_id", whole_components("embedding", 64).alias("vector")), F.col("vec_id") % 20 == 0, 20)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
@@ -112,3 +122,52 @@ def packed_sequences(docs: DataFrame, tokenizers: str | None = None) -> DataFram
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packed_sequences(corpus_table(spark, root, "documents"))
+
+
+def _digests(lines: DataFrame, by: str, order: str) -> DataFrame:
+    """SHA-256 of each group's ``line`` values in order, joined by line ends.
+
+    Such a digest can only be worked out from front to back; lines pass by sorted and are not kept.
+    """
+    kind = lines.schema[by].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, digest = None, None
+        for batch in batches:
+            done = []
+            for own, rows in groupby(zip(*[batch.column(c).to_pylist() for c in (by, "line")]), lambda row: row[0]):
+                text = "\n".join(line for _, line in rows).encode()
+                if digest and own == key:
+                    digest.update(b"\n" + text)
+                    continue
+                if digest:
+                    done.append((key, digest.hexdigest()))
+                key, digest = own, hashlib.sha256(text)
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in done], batch.schema.field(by).type),
+                                              pa.array([d for _, d in done], pa.string())], names=[by, "sha256"])
+        if digest:
+            yield pa.RecordBatch.from_arrays([pa.array([key], batch.schema.field(by).type), pa.array([digest.hexdigest()])],
+                                             names=[by, "sha256"])
+
+    return (lines.repartition(by).sortWithinPartitions(by, order).select(by, "line")
+            .mapInArrow(run, f"{by} {kind}, sha256 string"))
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, with a digest of the repaired turns."""
+    found = repair_conversations(turns)
+    lines = found.turns.select(F.col("conv_id").alias("conv"), "place", F.concat("role", F.lit(":"), "text").alias("line"))
+    digests = _digests(lines, "conv", "place")
+    return (found.conversations.join(digests, F.col("conv_id").eqNullSafe(F.col("conv")), "left")
+            .select("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+                    F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))
+
+
+def embedding_negatives(rows: DataFrame) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, from 50 to 95 percent of each of 5 positives' scores.
+
+    Components are scaled by 256 and rounded down; vectors with null or non-finite components are
+    left out.
+    """
+    whole = rows.select("vec_id", "label", whole_components("embedding", 256).alias("vector"))
+    return hard_negatives(whole, F.col("vec_id") % 50 == 0)
