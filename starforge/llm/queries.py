@@ -23,6 +23,7 @@ from starforge.llm.packing import pack_pieces, token_pieces
 from starforge.llm.passages import remove_repeated_passages
 from starforge.llm.quality import score_quality, train_quality_model
 from starforge.llm.simhash import near_duplicates
+from starforge.llm.strings import remove_repeated_strings
 from starforge.llm.topk import top_scores
 
 #: Number of folds, and the one that is held out of training.
@@ -78,6 +79,12 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without strings of 200 bytes that also begin elsewhere, as a digest."""
+    found = remove_repeated_strings(corpus_table(spark, root, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, with a model trained on three of four folds of the labels."""
     docs = corpus_table(spark, root, "documents").select("doc_id", "text")
