@@ -59,6 +59,7 @@ ORG_UNITS_DDL = (
     "headcount: int>>"
 )
 ROUTE_PLAN_DDL = "route_code string, dc_id string, visit_days array<int>, capacity_units int"
+PAYMENTS_DDL = "payment_id bigint, invoice_no string, paid_at timestamp_ntz, amount decimal(14,2)"
 RULE_VALUES_DDL = "rule string, group_key string, member string, value double, label string"
 
 SCHEMAS: dict[str, str] = {
@@ -75,10 +76,11 @@ SCHEMAS: dict[str, str] = {
     "org_units": ORG_UNITS_DDL,
     "rule_values": RULE_VALUES_DDL,
     "route_plan": ROUTE_PLAN_DDL,
+    "payments": PAYMENTS_DDL,
 }
 
 # Tables that grow with the business; the rest are small masters and rule tables.
-GROWING = ("invoice_lines", "customers", "staff", "fleet", "stock_moves")
+GROWING = ("invoice_lines", "customers", "staff", "fleet", "stock_moves", "payments")
 
 
 _SIMPLE_TYPES = {
