@@ -18,6 +18,12 @@ SIGNS = np.zeros(256, dtype=bool)
 SIGNS[[b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'"]] = True
 
 
+# White space outside ASCII, in UTF-8.
+WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+_LEADS = np.zeros(256, dtype=bool)
+_LEADS[[s[0] for s in WIDE_SPACES]] = True
+
+
 def gather(flat: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The runs of ``flat`` that begin at ``first``, one behind the other."""
     ends = np.cumsum(length)
@@ -38,10 +44,24 @@ def word_starts(raw: np.ndarray) -> np.ndarray:
     return found
 
 
+def behind_wide_spaces(raw: np.ndarray) -> np.ndarray:
+    """Positions right behind white space that is not ASCII."""
+    at = np.flatnonzero(_LEADS[raw])
+    ends = []
+    for size in (2, 3):
+        own = at[at + size < len(raw)]
+        code = sum(raw[own + i].astype(np.int64) << 8 * (size - 1 - i) for i in range(size))
+        ends.append(own[np.isin(code, [int.from_bytes(s) for s in WIDE_SPACES if len(s) == size])] + size)
+    return np.concatenate(ends)
+
+
 def space_starts(raw: np.ndarray) -> np.ndarray:
     """True at each single space between words, for tokenizers that join it to the word behind it."""
     space, found = SPACES[raw], sign_after_letter(raw)
-    found[1:-1] |= (raw[1:-1] == 32) & ~space[:-2] & ~space[2:]
+    single = (raw[1:-1] == 32) & ~space[:-2] & ~space[2:]
+    # Behind other white space it belongs to that.
+    single[behind_wide_spaces(raw[:-1]) - 1] = False
+    found[1:-1] |= single
     return found
 
 

@@ -138,12 +138,17 @@ def links_in_crowd(anchor: np.ndarray, prints: np.ndarray, home: np.ndarray, dis
     return _forest(np.concatenate(links[0]), np.concatenate(links[1]))
 
 
+def codes_for(size: int) -> int:
+    """How many Hamming codes thin out the anchors of a block for so many fingerprints; one at least."""
+    return 3 if size < 50_000 else 2 if size < 2_000_000 else 1
+
+
 def _links(prints: DataFrame, distance: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct ``prints`` within ``distance`` bits."""
     spark = prints.sparkSession
     size = prints.count()
     # Fewer anchors mean fewer copies, more anchors fewer comparisons; either way all pairs meet.
-    codes = 3 if size < 50_000 else 2 if size < 2_000_000 else 1 if size < 20_000_000 else 0
+    codes = codes_for(size)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -110,6 +111,10 @@ def test_linked_fingerprints_meet_at_an_anchor(codes):
         {frozenset(p for p in want if want[p] == c) for c in set(want.values()) if list(want.values()).count(c) > 1}
 
 
+def test_every_size_uses_a_covering_code():
+    assert [simhash.codes_for(10 ** n) for n in (3, 5, 7, 9, 12)] == [3, 2, 1, 1, 1]
+
+
 def test_a_crowded_anchor_is_dealt_to_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(simhash, "CROWD", 20)
     rng = np.random.default_rng(5)
@@ -129,6 +134,17 @@ def test_bpe_ids_equal_the_library_and_decode_to_the_text(docs):
         assert bytes(got[i].decoded) == (text or "").encode()
 
 
+def test_bpe_ids_of_mixed_white_space_equal_the_library():
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(6)
+    parts = ["a", "the", "é", "3", "!", "'s", "<|endoftext|>", " ", " ", " ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "日本"]
+    texts = ["a \xa0 \xa0 b", *["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(4000)]]
+    got = byte_bpe.BytePairCodec(ranks).encode([t.encode() for t in texts])
+    for text, ids in zip(texts, got):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text), repr(text)
+
+
 def test_packed_pieces_hold_each_id_once(docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
