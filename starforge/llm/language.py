@@ -3,8 +3,12 @@
 A text is the average of the embeddings of its hashed letter groups (three and four bytes,
 word edges included), followed by a linear softmax over the languages. The model is trained
 by stochastic gradient descent on a bounded sample; scoring needs one table look-up per
-letter group. Probabilities are calibrated on rows kept out of training, which also set the
-confidence below which a text is rejected as not being in any learned language.
+letter group. Probabilities are calibrated on rows kept out of training.
+
+A softmax only tells which learned language is the likeliest. Whether a text is in that language at
+all is told by how usual its letter groups are there: texts in other languages have many that the
+language's own texts hardly ever have. The rows kept out of training set the limits of both measures
+below which a text is rejected.
 """
 
 from __future__ import annotations
@@ -25,6 +29,10 @@ BITS = 15
 SAMPLE_PER_LANGUAGE = 600
 #: Of the rightly labelled calibration texts, the share whose confidence may lie below the limit.
 REJECTED_SHARE = 0.002
+#: Likewise, the share whose letter groups may be less usual than the limit.
+UNUSUAL_SHARE = 0.005
+#: Letter groups that one text counts for at most, and what each possible group counts beforehand.
+GROUPS_PER_TEXT, PRIOR = 300, 0.3
 
 #: Lower-cases A-Z; ASCII characters that are no letters become white space.
 _LETTERS = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
@@ -33,13 +41,16 @@ _LETTERS = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else
 @dataclass
 class LanguageModel:
     """``table[bucket]`` has the embedding of a letter group already multiplied by the softmax
-    weights, so a text's logits are the average of its rows plus ``bias``."""
+    weights, so a text's logits are the average of its rows plus ``bias``. ``usual[bucket]`` has the
+    logarithm of the group's share in each language."""
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
     temperature: float
     reject_below: float
+    usual: np.ndarray
+    unusual_below: float
 
 
 def letter_groups(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -132,7 +143,11 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
             embed[at] -= step * share[:, None] * back * min(len(at), 64)
             done += 1
     table = (embed @ weights).astype(np.float32)
-    temperature, reject = 1.0, 0.0
+    seen = np.full((1 << BITS, len(languages)), PRIOR)
+    for at, share, lang in train:
+        seen[at, lang] += share * min(len(at), GROUPS_PER_TEXT)
+    usual = np.log(seen / seen.sum(axis=0)).astype(np.float32)
+    temperature, reject, unusual = 1.0, 0.0, -np.inf
     if held:
         logits = np.stack([share @ table[at] + bias for at, share, _ in held])
         truth = np.array([lang for *_, lang in held])
@@ -143,28 +158,34 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
         right = top.max(axis=1)[top.argmax(axis=1) == truth]
         # A limit over one half would turn away texts that have one clearly likeliest language.
         reject = min(0.5, float(np.quantile(right, REJECTED_SHARE))) if len(right) else 0.0
-    return LanguageModel(languages, table, bias, temperature, reject)
+        unusual = float(np.quantile([share @ usual[at, lang] for at, share, lang in held], UNUSUAL_SHARE))
+    return LanguageModel(languages, table, bias, temperature, reject, usual, unusual)
 
 
-def predict(model: LanguageModel | None, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
-    """Likeliest language and its calibrated probability for each text.
+def predict(model: LanguageModel | None, texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Likeliest language of each text, its calibrated probability, and whether the text is accepted as such.
 
     A text without any letter is ``und`` with score 0, as is every text without a model.
     """
     lettered = np.fromiter((any(c.isalpha() for c in t.decode("utf-8", "replace")) for t in texts), bool, len(texts))
     if model is None or not len(texts):
-        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
     logits, groups = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
+    usual = np.zeros_like(logits)
     for buckets, first in letter_groups(texts):
         full = np.diff(first) > 0
         groups += np.diff(first)
         for k in range(len(model.languages) if full.any() else 0):
-            logits[full, k] += np.add.reduceat(model.table[:, k][buckets], first[:-1][full], dtype=np.float64)
+            for total, table in ((logits, model.table), (usual, model.usual)):
+                total[full, k] += np.add.reduceat(table[:, k][buckets], first[:-1][full], dtype=np.float64)
     logits /= np.maximum(groups, 1)[:, None]
     chance = _softmax((logits + model.bias) / model.temperature)
     best = chance.argmax(axis=1)
     names = [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, lettered)]
-    return names, np.where(lettered, chance[np.arange(len(texts)), best], 0.0)
+    each = np.arange(len(texts))
+    accepted = (lettered & (chance[each, best] >= model.reject_below)
+                & (usual[each, best] >= model.unusual_below * np.maximum(groups, 1)))
+    return names, np.where(lettered, chance[each, best], 0.0), accepted
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text",
@@ -172,7 +193,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
     """All columns of ``docs``, the text only with ``keep_text``, plus ``lang_pred``, ``lang_score`` and ``lang_accepted``.
 
     Whole texts are scored. A null text or one without letters gives ``und`` and 0; such texts
-    and those less certain than the model's limit have ``lang_accepted`` false. Input columns
+    and those below one of the model's limits have ``lang_accepted`` false. Input columns
     with the names of these results are replaced.
     """
     results = ["lang_pred", "lang_score", "lang_accepted"]
@@ -183,8 +204,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
         model = shared.value
         for batch in batches:
             for part in slices(batch, text_col, 1 << 20):
-                names, chance = predict(model, as_bytes(part.column(text_col)))
-                sure = [n != UNKNOWN and p >= model.reject_below for n, p in zip(names, chance)]
+                names, chance, sure = predict(model, as_bytes(part.column(text_col)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in keep] + [pa.array(names, pa.string()), pa.array(chance, pa.float64()),
                                                       pa.array(sure, pa.bool_())], names=keep + results)

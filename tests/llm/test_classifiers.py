@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from starforge.llm.common import fold
 from starforge.llm.language import identify_languages, train_language_model
 from starforge.llm.quality import score_quality, train_quality_model
+from tests.conftest import data_root
 from tests.llm.corpus import SCHEMA, documents, sentence
 
 
@@ -34,6 +37,17 @@ def test_languages_of_held_out_texts(docs):
     assert sum(r.lang_accepted for r in held) > 0.97 * len(held)
 
 
+@pytest.mark.parametrize("unlearned", ["de", "en", "es", "fr"])
+def test_texts_in_an_unlearned_language_are_rejected(spark, unlearned):
+    docs = spark.read.parquet(os.path.join(data_root(), "sf0.01", "documents.parquet"))
+    learned = (F.col("lang") != unlearned) & (fold(F.col("doc_id"), 5) != 0)
+    rows = identify_languages(docs, train_language_model(docs, usable=learned)).where("lang is not null and n_chars > 0").collect()
+    other = [r.lang_accepted for r in rows if r.lang == unlearned]
+    known = [r.lang_accepted for r in rows if r.lang != unlearned and zlib.crc32(str(r.doc_id).encode()) % 5 == 0]
+    assert sum(other) <= 0.1 * len(other) and len(other) > 50
+    assert sum(known) >= 0.97 * len(known) and len(known) > 50
+
+
 def test_without_labels_nothing_is_learned(docs, spark):
     assert train_language_model(docs, usable=F.lit(False)) is None
     assert {r.lang_pred for r in identify_languages(docs.limit(5), None).collect()} == {"und"}
