@@ -117,13 +117,17 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     return nearest_neighbours(corpus_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, 5)
 
 
-def packed_sequences(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Where the tokens of each document go in training sequences of 4096 tokens, with a checksum."""
+def packed_sequences(docs: DataFrame, tokenizers: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Where the tokens of each document go in training sequences of 4096 tokens, with a checksum.
+
+    With ``keep_ids`` the ids themselves come too, as little-endian unsigned 32-bit numbers.
+    """
     with open(tokenizer_file("word_bpe_49k.json", tokenizers), encoding="utf-8") as file:
         pieces = token_pieces(docs, file.read(), END_OF_TEXT, CAPACITY)
-    # The ids are reduced to a checksum before the pieces are dealt to sequences.
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CAPACITY).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    # Where only the checksum is asked for, the ids need not travel.
+    return pack_pieces(pieces if keep_ids else pieces.drop("ids"), CAPACITY).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * keep_ids)
 
 
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
+import zlib
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import SCHEMA, documents, sentence
@@ -28,8 +34,48 @@ def test_stages_filter_deduplicate_and_pack(spark, tmp_path):
     assert 6000 not in ids
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert all(texts[i] == text for i, text in clean)
-    packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert {r.doc_id for r in packed.select("doc_id").collect()} == ids
+    packed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
+    pieces = packed.collect()
+    assert {r.doc_id for r in pieces} == ids
+    assert all(zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length for r in pieces)
+    assert max(Counter({r.sequence_id: r.offset + r.length for r in pieces}).values()) <= 4096
+
+
+def test_a_stopped_run_goes_on_behind_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame(documents(n=20), SCHEMA)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    calls = []
+
+    def stage(name, fails=False):
+        def run(spark, docs, sf_dir):
+            calls.append(name)
+            assert not fails or calls.count(name) > 1
+            return docs.where(F.col("doc_id") % 2 == 1)
+        return name, run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a"), stage("b", fails=True), stage("c")])
+    with pytest.raises(AssertionError):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
+    # A half-written stage has no mark of its end.
+    docs.write.parquet(f"{tmp_path}/stages/stage-2-1")
+    os.remove(f"{tmp_path}/stages/stage-2-1/_SUCCESS")
+    done = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
+    assert calls == ["a", "b", "b", "c"]
+    assert done.count() == docs.where("doc_id % 2 = 1").count()
+
+
+def test_extra_columns_pass_through_unchanged(spark, tmp_path):
+    docs = spark.createDataFrame(documents(n=40), SCHEMA)
+    names = ["n_words", "kept_text", "_order", "_key", "_key2", "row", "bucket", "lang_pred", "lang_accepted", "quality_good", "a.b"]
+    docs = docs.withColumns({c: F.concat(F.lit(c), F.col("doc_id")) for c in names})
+    spark.createDataFrame([(i, 1, 0) for i in range(1, 60)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in names)
+    assert corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).count() >= docs.count()
 
 
 def test_repeated_rows_and_missing_ids(spark, tmp_path):
