@@ -1,12 +1,15 @@
 """From raw documents to training sequences: filter, deduplicate and pack a corpus.
 
-Each stage takes the documents that the one before it kept, so that a stored stage is a point to
-resume from. ``run`` applies all stages to the ``documents`` table of a data folder.
+Each stage takes the documents that the one before it kept. ``run`` applies all stages to the
+``documents`` table of a data folder and stores each one's result; given a folder of its own, a run
+that was stopped goes on behind its last complete stage. The last result holds the token ids of every
+piece, ready for training.
 """
 
 from __future__ import annotations
 
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +23,22 @@ from starforge.llm.simhash import first_of_near_duplicates
 from starforge.session import shared_dir
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns within ``row``, where no operator's columns can clash with them."""
+    return docs.select("doc_id", "text", F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _unpacked(found: DataFrame, columns: list[str]) -> DataFrame:
+    return found.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told; without any labelled text, keep all."""
     model = train_language_model(docs)
     if model is None:
         return docs
-    marked = identify_languages(docs, model, keep_text=True)
-    return marked.where("lang_accepted").select(docs.columns)
+    marked = identify_languages(_packed(docs), model, keep_text=True)
+    return _unpacked(marked.where("lang_accepted"), docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,12 +49,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = train_quality_model(docs, corpus_table(spark, sf_dir, "labels"))
     if model is None:
         return docs
-    return score_quality(docs, model, keep_text=True).where("quality_good").select(docs.columns)
+    return _unpacked(score_quality(_packed(docs), model, keep_text=True).where("quality_good"), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    return first_of_near_duplicates(docs, shingle=4, distance=4)
+    return _unpacked(first_of_near_duplicates(_packed(docs), shingle=4, distance=4), docs.columns)
 
 
 def _in_order(docs: DataFrame) -> DataFrame:
@@ -64,15 +76,14 @@ def _in_order(docs: DataFrame) -> DataFrame:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 13 or more words that an earlier document has; other text stays as it is."""
-    rest = [c for c in docs.columns if c not in ("text", "n_chars")]
-    found = remove_repeated_passages(_in_order(docs), "_order", window=13, carry=rest, keep_layout=True)
-    return (found.withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("text").cast("long"))
-            .select(docs.columns))
+    found = remove_repeated_passages(_in_order(_packed(docs)), "_order", window=13, carry=["row"], keep_layout=True)
+    cut = _unpacked(found.select("row", F.col("kept_text").alias("text")), docs.columns)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
-    return packed_sequences(docs)
+    """Pack the documents' tokens into training sequences, with the ids of each piece."""
+    return packed_sequences(docs, keep_ids=True)
 
 
 STAGES = [
@@ -84,12 +95,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages, each stored as Parquet in the shared folder and read again."""
-    folder = f"{shared_dir(spark).rstrip('/')}/corpus-{uuid.uuid4()}"
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def _stage_path(spark: SparkSession, stem: str) -> tuple[str, bool]:
+    """Where a stage is stored, and whether it was written to its end, when Spark leaves a mark.
+
+    What a stopped run left half written stays as it is; the stage is then written beside it.
+    """
+    for attempt in count(1):
+        path = f"{stem}-{attempt}"
+        if _exists(spark, f"{path}/_SUCCESS"):
+            return path, True
+        if not _exists(spark, path):
+            return path, False
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages, each stored as Parquet in ``folder`` and read again.
+
+    Stages that are complete there already are taken as they are. Without a folder a new one is made
+    in the session's shared folder.
+    """
+    folder = folder or f"{shared_dir(spark).rstrip('/')}/corpus-{uuid.uuid4()}"
     docs = corpus_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES, 1):
-        path = f"{folder}/stage-{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        path, complete = _stage_path(spark, f"{folder.rstrip('/')}/stage-{number}")
+        if not complete:
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
