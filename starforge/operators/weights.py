@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.session import ensure_checkpoint_dir
+
 
 def _group_cols(by: Sequence[str]) -> list[str]:
     return list(by) if by else ["_all"]
@@ -61,6 +63,43 @@ def check_weights(df: DataFrame, weight: str, by: Sequence[str] = (),
     return result if by else result.drop("_all")
 
 
+def fit_margins(cells: DataFrame, value: str, rows: str, row_total: str, columns: str, column_total: str,
+                tolerance: float = 1e-9, sweeps: int = 1000) -> DataFrame:
+    """Scale ``value`` by a factor of each row and one of each column until both totals are met.
+
+    ``cells`` has one row per cell, each with the wanted total of its row and of its column. Rows and
+    columns are scaled in turn (iterative proportional fitting), which changes the totals less and less.
+    Negative or missing totals, rows and columns that add up to different sums, and totals that can't be
+    met because all their cells are 0 raise an error.
+    """
+    ensure_checkpoint_dir(cells.sparkSession)
+    sides = ((rows, row_total), (columns, column_total))
+    sums = [cells.groupBy(key).agg(F.max(total).alias("total")).agg(
+        F.sum("total").alias("sum"), F.min("total").alias("least"), F.count_if(F.col("total").isNull()).alias("missing")).first()
+        for key, total in sides]
+    if not cells.isEmpty():
+        if any(s["missing"] or s["least"] < 0 for s in sums):
+            raise ValueError("totals must not be missing or negative")
+        if abs(sums[0]["sum"] - sums[1]["sum"]) > 1e-9 * max(s["sum"] for s in sums):
+            raise ValueError(f"rows add up to {sums[0]['sum']}, columns to {sums[1]['sum']}")
+    scaled = cells.withColumn(value, F.col(value).cast("double"))
+    before = float("inf")
+    for _ in range(0, sweeps, 5):
+        for key, total in sides * 5:
+            own = F.sum(value).over(Window.partitionBy(key))
+            scaled = scaled.withColumn(value, F.when(own > 0, F.col(value) * F.col(total) / own).otherwise(0.0))
+        scaled = scaled.checkpoint()
+        off = [F.max(F.abs(F.col("sum") - F.col("total")) / F.greatest("total", F.lit(1e-300))) for _ in sides]
+        worst = max(scaled.groupBy(key).agg(F.sum(value).alias("sum"), F.max(total).alias("total")).agg(error).first()[0] or 0
+                    for (key, total), error in zip(sides, off))
+        if worst <= tolerance:
+            return scaled
+        if worst > 0.999 * before:
+            break
+        before = worst
+    raise ValueError(f"totals can't be met: still off by {worst:.2g} of a total")
+
+
 def cumulative_bounds(weights: DataFrame, member: str, weight: str,
                       by: Sequence[str] = ()) -> DataFrame:
     """Turn a weight table into [lo, hi) intervals of [0, 1) per group.
@@ -83,7 +122,8 @@ def cumulative_bounds(weights: DataFrame, member: str, weight: str,
               .withColumn("_is_last", F.row_number().over(last) == 1)
               .withColumn("hi", F.when(F.col("_is_last"), F.lit(1.0))
                           .otherwise(F.col("_cum") / F.col("_tot")))
-              .withColumn("lo", (F.col("_cum") - F.col("_w")) / F.col("_tot")))
+              # Each interval begins exactly where the one before ends, so no draw falls between them.
+              .withColumn("lo", F.lag("hi", 1, 0.0).over(Window.partitionBy(*keys).orderBy(member))))
     return bounds.select(*keys, member, "lo", "hi")
 
 
