@@ -24,9 +24,12 @@ def enrich(df: DataFrame, lookup: DataFrame, on: Sequence[str],
 
 def spread_lookup(df: DataFrame, lookup: DataFrame, key: str, spread_by: str, parts: int = 16) -> DataFrame:
     """Left join ``lookup`` (one narrow row per ``key``) onto ``df`` with the rows of each key dealt
-    over ``parts`` groups by ``spread_by``, so that no task gets all rows of a frequent key."""
+    over ``parts`` groups by ``spread_by``, so that no task gets all rows of a frequent key.
+
+    The planner takes the copies of the lookup to be as small as the lookup itself, so it is told not to
+    broadcast them: they would all have to fit into the driver's memory."""
     group = F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")
-    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).hint("merge")
     return df.withColumn("_part", group).join(copies, [key, "_part"], "left").drop("_part").select(
         *df.columns, *[c for c in lookup.columns if c != key])
 

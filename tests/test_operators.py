@@ -270,6 +270,14 @@ def test_rows_of_a_frequent_key_are_spread_over_tasks(spark):
     assert got == {(n, k, 2 * k if k < 1500 else None) for n, k in keys}
 
 
+def test_copies_of_a_lookup_are_never_broadcast(spark):
+    rows = spark.range(30).select(F.col("id").alias("line"), (F.col("id") % 7).alias("k"))
+    joined = spread_lookup(rows, spark.range(5).select(F.col("id").alias("k"), F.lit(1).alias("v")), "k", "line")
+    assert joined.count() == 30
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_route_quota_examples(spark):
     cases = [("A", 3, 2000), ("B", 17, 2000), ("C", 30, 2000), ("D", 30, None), ("E", 30, 100)]
     dcs = spark.createDataFrame([(c,) for c, _, _ in cases], "dc_id string")
