@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,10 @@ from starforge.sources.tables import Tables
 
 #: Characters of the longer name for each edit that two names may differ by.
 CHARS_PER_EDIT = 5
-PIECE = 3
+#: Different names of one area in a slice; a task compares the names of two slices.
+SLICE = 16_384
+#: Pairs of names compared in one step.
+COMPARED = 1 << 18
 
 # Lower-case Latin letters with an accent, and the letters below them.
 _ACCENTED = {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in range(0xDF, 0x250)
@@ -28,38 +34,91 @@ def clean_name(name: str) -> Column:
     return F.trim(F.regexp_replace(plain, "[^\\p{L}\\p{N}]+", " "))
 
 
+def _marks(owner: np.ndarray, codes: np.ndarray, rows: int, words: int) -> np.ndarray:
+    """``words`` x 64 bits per row; each of its codes flips one of them, a repeated code another one each time."""
+    order = np.lexsort((codes, owner))
+    owner, codes = owner[order], codes[order]
+    at = np.arange(len(codes))
+    new = np.ones(len(codes), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (codes[1:] != codes[:-1])
+    nth = (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64)
+    mixed = (codes.astype(np.uint64) + nth * np.uint64(0x632BE59BD9B4E019)) * np.uint64(0x9E3779B97F4A7C15)
+    bit, word = np.uint64(1) << (mixed >> np.uint64(58)), (mixed >> np.uint64(40)) % np.uint64(words)
+    first = np.searchsorted(owner, np.arange(rows))
+    return np.stack([np.bitwise_xor.reduceat(np.where(word == w, bit, np.uint64(0)), first) for w in range(words)])
+
+
+def _marked(names: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Length, marks of the letters and marks of the pairs of neighbouring letters of each name; none is empty."""
+    size = np.array([len(n) for n in names])
+    text = np.frombuffer("".join(f"{n}\n" for n in names).encode("utf-32-le"), np.uint32).astype(np.int64)
+    owner = np.repeat(np.arange(len(names)), size + 1)
+    before = np.concatenate([[10], text[:-1]])
+    letters = np.ones(len(text), bool)
+    letters[np.cumsum(size + 1) - 1] = False
+    return size, _marks(owner[letters], text[letters], len(names), 1)[0], _marks(owner, before << 21 | text, len(names), 4)
+
+
+def _similar(names: list[str], left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a row of ``left`` and one of ``right`` whose marks allow few enough edits; all close pairs are among them.
+    Where both are the same rows, each pair comes once.
+
+    An edit takes away one letter at most and adds one, and takes away two neighbour pairs at most and adds two.
+    """
+    size, letters, pairs = _marked(names)
+    same = np.array_equal(left, right)
+    groups = [{n: rows[size[rows] == n] for n in np.unique(size[rows])} for rows in (left, right)]
+    for n, own in groups[0].items():
+        for m, others in groups[1].items():
+            apart, edits = abs(int(n) - int(m)), int(max(n, m)) // CHARS_PER_EDIT
+            if apart > edits or same and m < n:
+                continue
+            step = max(1, COMPARED // len(others))
+            for lo in range(0, len(own), step):
+                some = own[lo:lo + step]
+                a, b = np.nonzero(np.bitwise_count(letters[some][:, None] ^ letters[others]) <= 2 * edits - apart)
+                a, b = some[a], others[b]
+                near = np.bitwise_count(pairs[:, a] ^ pairs[:, b]).sum(axis=0, dtype=np.int64) <= 4 * edits - apart
+                if same and n == m:
+                    near &= a < b
+                if near.any():
+                    yield a[near], b[near]
+
+
 def close_names(names: DataFrame) -> DataFrame:
     """Pairs of rows (``id``, ``area``, ``name``) of one area whose names differ by few edits.
 
-    A name is cut into overlapping pieces of three characters. An edit changes at most three of
-    them, so two close names have two fifths of the longer one's pieces in common. Then, with
-    pieces in any fixed order, they also share one within the first three fifths of each name. The
-    order is by frequency, rarest first: words that many names have, such as the kind of shop, come
-    last and are not looked up at all, and no close pair is missed. Only names that share a rare piece
-    are compared in full, each pair once, at its rarest one.
+    Equal names are compared once. The different names of an area are dealt over slices, and each task
+    takes the names of two slices. It first compares bit marks of the letters in each name and of the letters side by
+    side, which takes about a nanosecond a pair. Names that are close always pass; the few pairs that pass are then
+    compared in full.
     """
-    length = F.char_length("name")
-    padded = F.concat(F.lit("\n"), "name", F.lit("\n"))
-    pieces = F.transform(F.sequence(F.lit(1), length), lambda i: F.substring(padded, i, PIECE))
-    # A piece's second occurrence in a name counts as another piece.
-    numbered = F.transform(pieces, lambda x, i: F.concat(x, F.size(F.filter(F.slice(pieces, 1, i), lambda y: y == x))))
-    cut = materialize(names.where((F.col("name") != "") & F.col("area").isNotNull())
-                      .select("id", "area", "name", F.explode(numbered).alias("piece")))
-    order = F.struct("n", F.xxhash64("piece").alias("key"))
-    first = (F.floor(length * 3 / CHARS_PER_EDIT) + 1).cast("int")
-    own = (cut.join(cut.groupBy("piece").agg(F.count("*").alias("n")), "piece")
-           .groupBy("id", "area", "name").agg(F.sort_array(F.collect_list(order)).alias("order"))
-           .select("id", "area", "name", F.slice("order.key", F.lit(1), first).alias("keys")))
-    rows = materialize(own.select("*", F.explode("keys").alias("key")))
-    a, b = rows.alias("a"), rows.alias("b")
-    longer = F.greatest(F.char_length("a.name"), F.char_length("b.name"))
-    apart = F.abs(F.char_length("a.name") - F.char_length("b.name"))
-    return (a.join(b, (F.col("a.area") == F.col("b.area")) & (F.col("a.key") == F.col("b.key"))
-                   & (F.col("a.id") < F.col("b.id")) & (apart * CHARS_PER_EDIT <= longer)
-                   & (F.array_intersect("a.keys", "b.keys")[0] == F.col("a.key")))
-            .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), longer.alias("longer"),
-                    F.levenshtein("a.name", "b.name").alias("edits"))
-            .where(F.col("edits") * CHARS_PER_EDIT <= F.col("longer")))
+    names = materialize(names.where((F.col("name") != "") & F.col("area").isNotNull()).select("id", "area", "name"))
+    counted = materialize(names.groupBy("area", "name").count())
+    slices = counted.groupBy("area").agg(F.ceil(F.count("*") / SLICE).alias("slices"))
+    dealt = (counted.join(slices, "area")
+             .select("area", "name", F.pmod(F.xxhash64("name"), F.col("slices")).alias("own"),
+                     F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("other"))
+             .select("area", "name", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        texts, area = table.column("name").combine_chunks(), table.column("area")[0].as_py()
+        own, low, high = (table.column(c).to_numpy() for c in ("own", "low", "high"))
+        left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+        for a, b in _similar(texts.to_pylist(), left, right):
+            yield pa.RecordBatch.from_arrays([pa.array([area] * len(a), pa.string()), texts.take(pa.array(a)),
+                                              texts.take(pa.array(b))], names=["area", "x", "y"])
+
+    longer = F.greatest(F.char_length("x"), F.char_length("y"))
+    close = (dealt.groupBy("area", "low", "high").applyInArrow(compare, "area string, x string, y string")
+             .unionByName(counted.where("count > 1").select("area", F.col("name").alias("x"), F.col("name").alias("y")))
+             .select("area", "x", "y", longer.alias("longer"), F.levenshtein("x", "y").alias("edits"))
+             .where(F.col("edits") * CHARS_PER_EDIT <= F.col("longer")))
+    found = (close.join(names.select("area", F.col("name").alias("x"), F.col("id").alias("a")), ["area", "x"])
+             .join(names.select("area", F.col("name").alias("y"), F.col("id").alias("b")), ["area", "y"]))
+    return (found.where((F.col("a") < F.col("b")) | (F.col("x") != F.col("y")) & (F.col("a") > F.col("b")))
+            .select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "longer", "edits"))
 
 
 def customer_duplicate_pairs(customers: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators.dedup import current_lines
+from starforge.plans import similar
 from starforge.plans.crews import route_crews
 from starforge.plans.dimensions import sellers_of, vehicles_of
 from starforge.plans.layers import fifo_layers
@@ -45,6 +47,25 @@ def test_no_close_name_is_missed(spark):
     assert sorted((r.id_a, r.id_b, r.edits) for r in found) == sorted(want)
 
 
+def test_close_names_meet_across_slices(spark, monkeypatch):
+    rng = random.Random(5)
+    # Made-up names, some of them equal.
+    rows = [(k, "P1", "shop " + "".join(rng.choices("abc", k=rng.randint(3, 7)))) for k in range(120)]
+    monkeypatch.setattr(similar, "SLICE", 20)
+    found = close_names(spark.createDataFrame(rows, "id long, area string, name string")).collect()
+    want = [(a, b, d) for a, _, x in rows for b, _, y in rows if a < b and (d := distance(x, y)) * 5 <= max(len(x), len(y))]
+    assert sorted((r.id_a, r.id_b, r.edits) for r in found) == want
+
+
+def test_few_names_of_one_kind_are_compared_in_full():
+    rng = random.Random(6)
+    parts = [a + b for a in "bcdfglmnprstvz" for b in "aeiou"]
+    # Made-up names that share their first word and many short pieces.
+    names = ["bar " + "".join(rng.choices(parts, k=3)) + " " + "".join(rng.choices(parts, k=3)) for _ in range(2000)]
+    rows = np.arange(len(names))
+    assert sum(len(a) for a, _ in similar._similar(names, rows, rows)) < 0.01 * len(names) ** 2 / 2
+
+
 def test_pairs_are_accepted_in_order(spark):
     rng = random.Random(4)
     pairs = list({(rng.randint(0, 3), rng.randint(0, 30), rng.randint(0, 30)) for _ in range(300)})
