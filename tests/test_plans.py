@@ -7,6 +7,7 @@ from __future__ import annotations
 import contextlib
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from starforge.functions.keys import u
 from starforge.operators.dedup import current_lines
 from starforge.operators.pool import assign_from_pool
 from starforge.operators.ranking import count_strictly_before, running_totals
-from starforge.plans import customers, reports, sales, stock
+from starforge.plans import customers, publish, reports, sales, stock
 from starforge.sources.tables import Tables
 
 
@@ -107,3 +108,9 @@ def test_bucketed_current_lines_need_no_shuffle(spark, small_dir, tmp_path):
     fast = reports.weekday_profile(t.invoice_lines).collect()
     plain = reports.weekday_profile(Tables(spark, small_dir).invoice_lines).collect()
     assert sorted(fast) == sorted(plain)
+
+
+def test_sales_fact_looks_customers_up_per_invoice(spark, small_dir):
+    nodes = plan_of(publish.sales_fact(Tables(spark, small_dir))).split("\n\n")
+    columns = [int(re.search(r"Input \[(\d+)\]", n)[1]) for n in nodes if "Exchange" in n and "hashpartitioning(customer_id" in n and "_part" in n]
+    assert columns and max(columns) <= 4
